@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.operators import catalog
 from staylens.operators import cohort as cohort_ops
 from staylens.operators import readmission as ra
 from staylens.plans import rates
@@ -38,3 +39,28 @@ def cohort_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def hospital_readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty-day readmission rate of each hospital over the cohort."""
     return rates.hospital_readmission_rate(_cohort(spark, data_dir))
+
+
+def catalog_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six lookup sections cut out of the catalogue texts."""
+    return catalog.catalog_sections(tables.code_catalog(spark, data_dir))
+
+
+def catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entry lines of the lookup sections as (code, label) rows."""
+    return catalog.catalog_entries(catalog.catalog_sections(tables.code_catalog(spark, data_dir)))
+
+
+def drg_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versioned DRG names."""
+    return catalog.drg_name_lookup(tables.code_catalog(spark, data_dir))
+
+
+def drg_msf_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versioned DRG medical/surgical flags."""
+    return catalog.drg_msf_lookup(tables.code_catalog(spark, data_dir))
+
+
+def mdc_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versioned MDC names and short names."""
+    return catalog.mdc_name_lookup(tables.code_catalog(spark, data_dir))
