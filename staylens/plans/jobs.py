@@ -1,46 +1,90 @@
 """Named jobs over one data folder.
 
 Each job takes a session and the folder holding the delivered tables and
-returns a lazy DataFrame; nothing is collected to the driver.  Jobs compose
-the operators of :mod:`staylens.operators` and the reports of
-:mod:`staylens.plans`.
+returns a DataFrame; nothing is collected to the driver.  Jobs compose the
+operators of :mod:`staylens.operators` through :class:`~staylens.plans.batch.Batch`.
+Jobs whose purpose is to store a table write it into a fresh run folder under
+the shared folder and return the stored rows.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from staylens.operators import catalog
+from staylens.functions.codes import pad_stay_codes
+from staylens.functions.sentinels import recode_sentinel
+from staylens.operators import catalog, codes, history
 from staylens.operators import cohort as cohort_ops
+from staylens.operators import features as feature_ops
 from staylens.operators import readmission as ra
+from staylens.operators.stays import distinct_stays
 from staylens.plans import rates
-from staylens.sources import tables
-
-
-def _cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort_ops.cohort_filter(ra.labelled_stays(tables.stays(spark, data_dir)))
+from staylens.plans.batch import Batch
+from staylens.session import run_folder
+from staylens.sources import delimited, severity, tables
+from staylens.schemas import DRG_MSF_SCHEMA, DRG_NAME_SCHEMA, MDC_NAME_SCHEMA
 
 
+# Labels and cohort.
 def readmission_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All (stay, unplanned readmission within 30 days) pairs."""
-    return ra.readmission_pairs(tables.stays(spark, data_dir))
+    return Batch(spark, data_dir).pairs
 
 
 def readmission_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 0/1 readmission label of every distinct stay."""
-    return ra.readmission_label(tables.stays(spark, data_dir))
+    b = Batch(spark, data_dir)
+    return ra.readmission_label(b.stays, b.pairs)
 
 
 def cohort_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling cohort with its labels."""
-    return _cohort(spark, data_dir).select("key_nrd", "hosp_nrd", "dmonth", "target")
+    return Batch(spark, data_dir).cohort.select("key_nrd", "hosp_nrd", "dmonth", "target")
 
 
-def hospital_readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thirty-day readmission rate of each hospital over the cohort."""
-    return rates.hospital_readmission_rate(_cohort(spark, data_dir))
+def index_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct stays that may serve as index stays for history features."""
+    rows = cohort_ops.index_eligibility(distinct_stays(tables.stays(spark, data_dir)))
+    return rows.select("key_nrd", "nrd_visitlink", "nrd_daystoevent", "dmonth", "dispuniform")
+
+
+def key_digit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeatable one-percent sample of distinct stays."""
+    rows = cohort_ops.key_digit_sample(tables.stays(spark, data_dir).select("key_nrd", "nrd_visitlink"))
+    return rows.dropDuplicates(["key_nrd"])
+
+
+# History.
+def prior_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prior stay within 30 days of each eligible index stay."""
+    return history.prior_stays(tables.stays(spark, data_dir))
+
+
+def prior_completed_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prior stays discharged 0 to 30 days before each eligible index admission."""
+    return history.prior_completed_stays(tables.stays(spark, data_dir))
 
 
+def prior_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History measures over all prior stays of each index stay."""
+    return Batch(spark, data_dir).frequency
+
+
+def prior_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History measures over the most recent prior stays, one row per patient-day."""
+    return Batch(spark, data_dir).recency
+
+
+def prior_recency_by_stay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency measures with one row per index stay instead of per patient-day."""
+    b = Batch(spark, data_dir)
+    return history.prior_recency(b.labelled, b.msf_lookup, per_stay=True)
+
+
+# Catalogue and codes.
 def catalog_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six lookup sections cut out of the catalogue texts."""
     return catalog.catalog_sections(tables.code_catalog(spark, data_dir))
@@ -53,14 +97,102 @@ def catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drg_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versioned DRG names."""
-    return catalog.drg_name_lookup(tables.code_catalog(spark, data_dir))
+    return Batch(spark, data_dir).drg_names
 
 
 def drg_msf_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versioned DRG medical/surgical flags."""
-    return catalog.drg_msf_lookup(tables.code_catalog(spark, data_dir))
+    return Batch(spark, data_dir).msf_lookup
 
 
 def mdc_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versioned MDC names and short names."""
-    return catalog.mdc_name_lookup(tables.code_catalog(spark, data_dir))
+    return Batch(spark, data_dir).mdc_names
+
+
+def _code_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Batch(spark, data_dir)
+    stays = distinct_stays(b.stays).withColumn("drg", pad_stay_codes(F.col("drg")))
+    return codes.code_attributes(stays, b.msf_lookup, b.drg_names, b.mdc_names)
+
+
+def stay_code_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DRG name, medical/surgical flag and MDC names of each stay."""
+    return _code_attributes(spark, data_dir).select(*codes.ATTRIBUTE_COLUMNS)
+
+
+def code_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-hot medical/surgical and MDC flags of each stay's looked-up codes."""
+    return codes.code_flags(_code_attributes(spark, data_dir))
+
+
+def lookup_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three lookups as headerless '|' files and read them back."""
+    b = Batch(spark, data_dir)
+    folder = run_folder(spark, "lookups")
+    specs = [("drg_names", b.drg_names, DRG_NAME_SCHEMA, "drgName", None),
+             ("drg_msf", b.msf_lookup, DRG_MSF_SCHEMA, "msf", None),
+             ("mdc_names", b.mdc_names, MDC_NAME_SCHEMA, "mdc_name", "mdc_short")]
+    out = None
+    for name, df, schema, label, short in specs:
+        path = os.path.join(folder, name)
+        delimited.write_delimited(df, path, sep="|")
+        back = delimited.load_delimited(spark, path, schema, sep="|")
+        code = schema.names[1]
+        back = back.select(F.lit(name).alias("lookup"), "drgver", F.col(code).alias("code"),
+                           F.col(label).alias("label"),
+                           (F.col(short) if short else F.lit(None).cast("string")).alias("mdc_short"))
+        out = back if out is None else out.unionByName(back)
+    return out
+
+
+# Stays, hospitals and severity.
+def severity_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store parsed severity records and quarantined lines; return the records."""
+    lines = tables.severity_lines(spark, data_dir)
+    records, _ = severity.store_severity(spark, lines, run_folder(spark, "severity"))
+    return records
+
+
+def severity_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All severity lines as records; the job fails on any malformed line."""
+    return severity.strict_severity(tables.severity_lines(spark, data_dir))
+
+
+def enrich_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospital attributes and severity scores of each distinct stay."""
+    b = Batch(spark, data_dir)
+    stays = distinct_stays(b.stays).select("key_nrd", "hosp_nrd")
+    return feature_ops.enrich_stays(stays, b.hospitals, b.severity)
+
+
+RECODED_COLUMNS = (["age", "aweekend", "died", "dispuniform", "elective", "female", "hcup_ed",
+                    "los", "pay1", "pl_nchs"] + [f"prday{i}" for i in range(1, 16)]
+                   + ["resident", "totchg", "zipinc_qrtl"])
+
+
+def sentinel_recode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct stays with missing-value sentinels recoded."""
+    stays = distinct_stays(tables.stays(spark, data_dir))
+    return stays.select("key_nrd", *[recode_sentinel(F.col(c)).alias(c) for c in RECODED_COLUMNS])
+
+
+def drg_padding_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the distinct stays, pad their DRG codes in place, return (key, drg)."""
+    from staylens.plans.storage import store_table, update_in_place
+    path = os.path.join(run_folder(spark, "stays"), "nrd_core")
+    store_table(distinct_stays(tables.stays(spark, data_dir)), path)
+    stored = update_in_place(spark, path, {"drg": pad_stay_codes(F.col("drg"))})
+    return stored.select("key_nrd", "drg")
+
+
+# Feature table.
+def feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 238-column feature table of cohort stays."""
+    return Batch(spark, data_dir).features
+
+
+# Reports.
+def hospital_readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty-day readmission rate of each hospital over the cohort."""
+    return rates.hospital_readmission_rate(Batch(spark, data_dir).cohort)
