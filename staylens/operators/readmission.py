@@ -27,16 +27,19 @@ def _gap(later_day: Column, earlier_day: Column, earlier_los: Column) -> Column:
 
 
 def readmission_pairs(stays: DataFrame, min_gap: int = 1, max_gap: int = 30,
-                      with_gap: bool = False) -> DataFrame:
+                      with_gap: bool = False, details: tuple[str, ...] = ()) -> DataFrame:
     """All (stay, later unplanned stay) pairs within the readmission window.
 
     Returns ``key_nrd``, ``readmit_key_nrd`` (and ``gap`` if asked), one row per
-    distinct pair.  Repeated deliveries of a stay are removed after the join,
-    inside the join's own partitions, so the whole operator costs one shuffle.
+    distinct pair.  ``details`` names stay columns to add for both stays, as
+    ``first_<name>`` and ``readmit_<name>``.  Repeated deliveries of a stay are
+    removed after the join, inside the join's own partitions, so the whole
+    operator costs one shuffle.
     """
     first = stays.where(F.col("died") != 1).select(
         F.col(KEY).alias("a_key"), F.col(PATIENT).alias("a_link"),
-        F.col(DAY).alias("a_day"), F.col("los").alias("a_los"))
+        F.col(DAY).alias("a_day"), F.col("los").alias("a_los"),
+        *[F.col(c).alias(f"first_{c}") for c in details])
     discharge = F.col("a_day").cast("long") + F.col("a_los").cast("long")
     first = first.select(
         "*",
@@ -44,7 +47,7 @@ def readmission_pairs(stays: DataFrame, min_gap: int = 1, max_gap: int = 30,
         (discharge + max_gap).alias("a_hi"))
     later = stays.where(F.col("elective") != 1).select(
         F.col(KEY).alias("b_key"), F.col(PATIENT).alias("b_link"),
-        F.col(DAY).alias("b_day"))
+        F.col(DAY).alias("b_day"), *[F.col(c).alias(f"readmit_{c}") for c in details])
     joined = interval_join(first, later, interval_entity="a_link", lo="a_lo", hi="a_hi",
                            point_entity="b_link", point="b_day")
     joined = joined.where(F.col("a_key") != F.col("b_key"))
@@ -52,6 +55,7 @@ def readmission_pairs(stays: DataFrame, min_gap: int = 1, max_gap: int = 30,
     cols = [F.col("a_key").alias(KEY), F.col("b_key").alias(READMIT_KEY)]
     if with_gap:
         cols.append(_gap(F.col("b_day"), F.col("a_day"), F.col("a_los")).cast("int").alias("gap"))
+    cols += [F.col(f"{side}_{c}") for c in details for side in ("first", "readmit")]
     return pairs.select(*cols)
 
 

@@ -21,7 +21,7 @@ from staylens.operators import cohort as cohort_ops
 from staylens.operators import features as feature_ops
 from staylens.operators import readmission as ra
 from staylens.operators.stays import distinct_stays
-from staylens.plans import rates
+from staylens.plans import quality, rates, reports
 from staylens.plans.batch import Batch
 from staylens.session import run_folder
 from staylens.sources import delimited, severity, tables
@@ -196,3 +196,130 @@ def feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def hospital_readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty-day readmission rate of each hospital over the cohort."""
     return rates.hospital_readmission_rate(Batch(spark, data_dir).cohort)
+
+
+def readmission_rate_by_drg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate per DRG and grouper version, with the DRG name."""
+    b = Batch(spark, data_dir)
+    return reports.rate_by_drg(b.cohort, b.drg_names)
+
+
+def readmission_rate_by_mdc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate per MDC and version, with the category name."""
+    b = Batch(spark, data_dir)
+    return reports.rate_by_mdc(b.cohort, b.mdc_names)
+
+
+def readmission_rate_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate per expected primary payer."""
+    return reports.rate_by_payer(Batch(spark, data_dir).cohort)
+
+
+def readmission_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate per age band."""
+    return reports.rate_by_age_band(Batch(spark, data_dir).cohort)
+
+
+def readmission_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate per discharge month."""
+    return reports.rate_by_month(Batch(spark, data_dir).cohort)
+
+
+def readmission_rate_by_hospital_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate by hospital bed size, ownership and teaching status."""
+    b = Batch(spark, data_dir)
+    return reports.rate_by_hospital_type(b.cohort, b.hospitals)
+
+
+def readmission_rate_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate by severity-of-illness subclass."""
+    b = Batch(spark, data_dir)
+    return reports.rate_by_severity(b.cohort, b.severity)
+
+
+def readmission_rate_by_prior_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate by the number of stays in the preceding 30 days."""
+    b = Batch(spark, data_dir)
+    return reports.rate_by_prior_visits(b.cohort, b.frequency)
+
+
+def days_to_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays by days from discharge to their first unplanned readmission."""
+    return reports.days_to_readmission(
+        ra.readmission_pairs(tables.stays(spark, data_dir), with_gap=True))
+
+
+def other_hospital_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hospital, readmissions that took place at a different hospital."""
+    pairs = ra.readmission_pairs(tables.stays(spark, data_dir), details=("hosp_nrd",))
+    return reports.other_hospital_readmissions(pairs)
+
+
+def drg_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most frequent DRG-to-readmission-DRG transitions."""
+    pairs = ra.readmission_pairs(tables.stays(spark, data_dir), details=("drgver", "drg"))
+    return reports.drg_transitions(pairs)
+
+
+def top_patients_by_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 patients with the most stays and their readmission-labelled stays."""
+    b = Batch(spark, data_dir)
+    labels = ra.attach_label(distinct_stays(b.stays).select("key_nrd", "nrd_visitlink"), b.pairs)
+    return reports.top_patients_by_stays(labels)
+
+
+def approx_patients_per_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct patients and exact distinct stays per hospital."""
+    return reports.approx_patients_per_hospital(tables.stays(spark, data_dir))
+
+
+def los_quantiles_by_drg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile length of stay per DRG."""
+    return reports.los_quantiles_by_drg(distinct_stays(tables.stays(spark, data_dir)))
+
+
+# Quality checks.
+def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stay codes without an entry in their versioned lookup."""
+    b = Batch(spark, data_dir)
+    return quality.unmatched_codes(distinct_stays(b.stays), b.drg_names, b.msf_lookup, b.mdc_names)
+
+
+def unmatched_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospitals named by stays but missing from the hospital table."""
+    b = Batch(spark, data_dir)
+    return quality.unmatched_hospitals(distinct_stays(b.stays), b.hospitals)
+
+
+def severity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage between distinct stays and parsed severity records."""
+    b = Batch(spark, data_dir)
+    lines = tables.severity_lines(spark, data_dir)
+    keys = b.stays.select("key_nrd").distinct()
+    return quality.severity_coverage(keys, severity.severity_records(lines),
+                                     severity.severity_quarantine(lines))
+
+
+def repeated_stay_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stay records delivered more than once."""
+    return quality.repeated_stay_rows(tables.stays(spark, data_dir))
+
+
+def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of every stage of the batch."""
+    b = Batch(spark, data_dir)
+    labels = ra.readmission_label(b.stays, b.pairs)
+    return quality.stage_counts({
+        "stays": distinct_stays(b.stays),
+        "labelled_positive": labels.where(F.col("target") == 1),
+        "readmission_pairs": b.pairs,
+        "cohort": b.cohort,
+        "cohort_positive": b.cohort.where(F.col("target") == 1),
+        "sample": cohort_ops.key_digit_sample(b.features),
+        "prior_stays": history.prior_stays(b.stays),
+        "prior_frequency": b.frequency,
+        "prior_recency": b.recency,
+        "prior_recency_by_stay": history.prior_recency(b.labelled, b.msf_lookup, per_stay=True),
+        "severity_records": b.severity,
+        "feature_set": b.features,
+    })
