@@ -24,6 +24,13 @@ from staylens.session import run_folder
 from staylens.sources import severity, tables
 
 
+# Stay columns read by history, features and reports; a stored copy of the
+# labelled stays keeps only these (the diagnosis and procedure codes are unused).
+LABELLED_COLUMNS = list(dict.fromkeys(
+    feature_ops.STAY_COLUMNS
+    + ["drgver", "drg", "mdc", "died", "dmonth", "nrd_visitlink", "nrd_daystoevent"]))
+
+
 class Batch:
     """Stages of the batch for the tables in ``data_dir``."""
 
@@ -82,7 +89,10 @@ class Batch:
 
     @cached_property
     def labelled(self) -> DataFrame:
-        return self._stored("labelled_stays", ra.labelled_stays(self.stays))
+        rows = ra.labelled_stays(self.stays)
+        if self.store:
+            rows = rows.select(*LABELLED_COLUMNS)
+        return self._stored("labelled_stays", rows)
 
     @cached_property
     def cohort(self) -> DataFrame:

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from staylens.functions.codes import pad_stay_codes
 from staylens.functions.sentinels import recode_sentinel
+from staylens.model import folds, impute, metrics, train
 from staylens.operators import catalog, codes, history
+from staylens.operators import export as export_ops
 from staylens.operators import cohort as cohort_ops
 from staylens.operators import features as feature_ops
 from staylens.operators import readmission as ra
@@ -323,3 +325,55 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "severity_records": b.severity,
         "feature_set": b.features,
     })
+
+
+# Model.
+def _export_rows(spark: SparkSession, data_dir: str, sample: bool = False) -> DataFrame:
+    path = Batch(spark, data_dir, store=True).export(sample=sample)
+    return spark.read.parquet(path)
+
+
+def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold 1..5 of every exported stay, stratified by label, seed 101."""
+    rows = _export_rows(spark, data_dir).select("key_nrd", "target")
+    return folds.stratified_folds(rows)
+
+
+def mean_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fold, the mean of every feature over the other folds' rows."""
+    rows = folds.stratified_folds(_export_rows(spark, data_dir))
+    scan = rows.drop(*export_ops.IDENTIFIERS)
+    return impute.fold_means(scan, train.feature_columns(scan))
+
+
+def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the boosted-tree classifier on every exported stay; return feature importances."""
+    scan = export_ops.training_scan(spark, Batch(spark, data_dir, store=True).export())
+    features = train.feature_columns(scan)
+    fills = impute.overall_means(scan, features)
+    model = train.train_boosted_trees(scan, features, fills)
+    return train.feature_importances(spark, model)
+
+
+def _cross_validation(spark: SparkSession, data_dir: str, sample: bool = False):
+    return train.cross_validate(_export_rows(spark, data_dir, sample))
+
+
+def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold readmission probability of every exported stay."""
+    return _cross_validation(spark, data_dir).scores.select("key_nrd", "fold", "score")
+
+
+def cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold AUC of the boosted-tree classifier on the full export, and their mean."""
+    return train.auc_table(spark, _cross_validation(spark, data_dir).aucs)
+
+
+def sample_cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold AUC of the boosted-tree classifier on the one-percent sample export."""
+    return train.auc_table(spark, _cross_validation(spark, data_dir, sample=True).aucs)
+
+
+def visit_count_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC of the prior-visit count as a readmission score."""
+    return metrics.exact_auc(_export_rows(spark, data_dir), "target", "pif_visits")
