@@ -377,3 +377,27 @@ def sample_cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_count_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC of the prior-visit count as a readmission score."""
     return metrics.exact_auc(_export_rows(spark, data_dir), "target", "pif_visits")
+
+
+def readmission_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chains of stays linked by 30-day readmissions, as connected components."""
+    from staylens.operators.episodes import readmission_episodes as episodes
+    from staylens.session import shared_dir
+    shared_dir(spark)
+    return episodes(Batch(spark, data_dir).pairs)
+
+
+def feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed, sentinel-recoded feature table as Parquet; return it read back."""
+    return _export_rows(spark, data_dir)
+
+
+def sample_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the one-percent key-digit sample of the export; return it read back."""
+    return _export_rows(spark, data_dir, sample=True)
+
+
+def preprocessed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export prepared for a learner: identifiers dropped, measures as doubles,
+    right-open age bins, sentinels recoded."""
+    return export_ops.preprocess(_export_rows(spark, data_dir))
