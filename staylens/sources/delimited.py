@@ -11,8 +11,10 @@ _TEXT_OPTIONS = {
     "header": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
 }
+# The reader reports an unquoted empty field as the null marker and a quoted
+# one ("") as the empty string; a NUL character never occurs in the text.
+_READ_NULL = "\u0000"
 
 
 def load_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
@@ -24,6 +26,7 @@ def load_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     read, so store the full rows before projecting them.
     """
     reader = spark.read.options(**_TEXT_OPTIONS).option("sep", sep)
+    reader = reader.option("nullValue", _READ_NULL).option("emptyValue", "")
     reader = reader.option("mode", "FAILFAST" if strict else "PERMISSIVE")
     return reader.schema(schema).csv(path)
 
@@ -31,4 +34,4 @@ def load_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write ``df`` as headerless delimited text, replacing ``path``."""
     df.write.mode("overwrite").options(**_TEXT_OPTIONS).option("sep", sep) \
-        .option("emptyValue", '""').csv(path)
+        .option("nullValue", "").option("emptyValue", '""').csv(path)
