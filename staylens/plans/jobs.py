@@ -272,7 +272,8 @@ def top_patients_by_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_patients_per_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct patients and exact distinct stays per hospital."""
-    return reports.approx_patients_per_hospital(tables.stays(spark, data_dir))
+    stays = distinct_stays(tables.stays(spark, data_dir).select("key_nrd", "hosp_nrd", "nrd_visitlink"))
+    return reports.approx_patients_per_hospital(stays)
 
 
 def los_quantiles_by_drg(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,10 +135,14 @@ def top_patients_by_stays(labels: DataFrame, k: int = 100) -> DataFrame:
 
 
 def approx_patients_per_hospital(stays: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct patients (HyperLogLog++) and exact distinct stays per hospital."""
+    """Estimated distinct patients (HyperLogLog++) and exact distinct stays per hospital.
+
+    ``stays`` must hold one row per stay; the patient sketch is merged map-side,
+    so a hospital with a large share of stays costs no extra shuffle.
+    """
     return stays.groupBy("hosp_nrd").agg(
         F.approx_count_distinct("nrd_visitlink", rsd).cast("long").alias("patients"),
-        F.count_distinct("key_nrd").alias("stays"))
+        F.count(F.lit(1)).alias("stays"))
 
 
 def los_quantiles_by_drg(stays: DataFrame, accuracy: int = 10000) -> DataFrame:
