@@ -50,27 +50,34 @@ def feature_set(labelled: DataFrame, hospitals: DataFrame, severity: DataFrame,
                 frequency: DataFrame, recency: DataFrame) -> DataFrame:
     """One row per distinct cohort feature row, 238 columns in export order.
 
+    ``hospitals`` must hold one row per hospital (its key is unique).
+
     ``labelled`` holds distinct stays with target and padded DRG; history
     tables come from :mod:`staylens.operators.history`.  Missing history is
     zero, so ``pir_days_between = 0`` means a zero gap or no history.  Flags
     test the looked-up codes, so an unmatched code gives all zeros.
     """
     cohort = labelled.where(in_cohort()).select(*STAY_COLUMNS, "drgver", "drg", "mdc")
-    out = enrich_stays(cohort, hospitals, severity)
+    # A whole-row DISTINCT of the joined rows equals joining only distinct
+    # values of what each multi-row input contributes: stays, recency and
+    # frequency have one row per key, and hospitals one per hospital.  So the
+    # severity scores and the two lookups are de-duplicated on the values the
+    # table shows, and no 238-column aggregation is needed.
+    sev = severity.select("key_nrd", *SEVERITY_COLUMNS).distinct()
+    out = enrich_stays(cohort, hospitals, sev)
     rec = recency.select(F.col("key_nrd").alias("_r_key"), *RECENCY_COLUMNS)
     freq = frequency.select(F.col("key_nrd").alias("_f_key"), *FREQUENCY_COLUMNS)
     out = out.join(rec, out["key_nrd"] == rec["_r_key"], "left")
     out = out.join(freq, out["key_nrd"] == freq["_f_key"], "left")
     msf = msf_lookup.select(F.col("drgver").alias("_m_ver"), F.col("drg").alias("_m_drg"),
-                            F.col("msf").alias("_msf"))
+                            flag(F.col("msf") == "M").alias("medsurgflag_m")).distinct()
     mdc = mdc_lookup.select(F.col("drgver").alias("_c_ver"), F.col("mdc").alias("_c_mdc"),
-                            F.col("mdc").alias("_mdc"))
+                            F.col("mdc").alias("_mdc")).distinct()
     out = out.join(msf, (out["drgver"] == msf["_m_ver"]) & (out["drg"] == msf["_m_drg"]), "left")
     out = out.join(mdc, (out["drgver"] == mdc["_c_ver"]) & (out["mdc"] == mdc["_c_mdc"]), "left")
-    selected = out.select(
+    return out.select(
         *STAY_COLUMNS, *HOSPITAL_COLUMNS, *SEVERITY_COLUMNS,
-        flag(F.col("_msf") == "M").alias("medsurgflag_m"),
+        F.coalesce(F.col("medsurgflag_m"), F.lit(0)).alias("medsurgflag_m"),
         *mdc_flags(F.col("_mdc")),
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in HISTORY_COLUMNS],
         *age_bands(F.col("age")))
-    return selected.distinct()

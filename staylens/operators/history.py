@@ -50,34 +50,46 @@ def _prior_side(stays: DataFrame, min_gap: int | None, max_gap: int,
         *[F.col(c).alias(f"p_{c}") for c in extra if c != "los"])
 
 
-def _pairs(index: DataFrame, prior: DataFrame) -> DataFrame:
+def _pairs(index: DataFrame, prior: DataFrame, max_los: int | None = None,
+           max_gap: int = MAX_GAP) -> DataFrame:
+    # A prior stay's interval spans its length of stay plus the window, so a
+    # known largest length of stay bounds every interval.
+    bound = None if max_los is None else max(max_los, 0) + max_gap
     joined = interval_join(prior, index, interval_entity="p_link", lo="p_lo", hi="p_hi",
-                           point_entity="i_link", point="i_day")
+                           point_entity="i_link", point="i_day", span_bound=bound)
     gap = (F.col("i_day").cast("long") - F.col("p_day").cast("long")
            - F.col("p_los").cast("long"))
     return joined.where(F.col("i_key") != F.col("p_key")).withColumn("gap", gap)
 
 
+def max_length_of_stay(stays: DataFrame) -> int | None:
+    """Largest ``los`` of the stays (one small aggregation over one column)."""
+    return stays.agg(F.max("los")).collect()[0][0]
+
+
 def prior_pairs(stays: DataFrame, min_gap: int | None = None,
-                max_gap: int = MAX_GAP) -> DataFrame:
+                max_gap: int = MAX_GAP, max_los: int | None = None) -> DataFrame:
     """(``key_nrd``, ``prior_key_nrd``, ``gap``) over distinct stays.
 
     ``min_gap=None`` gives all prior stays; ``min_gap=0`` the completed ones.
+    ``max_los``, the largest length of stay if known, lets the interval join
+    skip its own check for long intervals.
     """
-    pairs = _pairs(_index_side(stays, []), _prior_side(stays, min_gap, max_gap, []))
+    pairs = _pairs(_index_side(stays, []), _prior_side(stays, min_gap, max_gap, []),
+                   max_los, max_gap)
     pairs = pairs.dropDuplicates(["i_link", BUCKET, "i_key", "p_key"])
     return pairs.select(F.col("i_key").alias(KEY), F.col("p_key").alias("prior_key_nrd"),
                         F.col("gap").cast("int").alias("gap"))
 
 
-def prior_stays(stays: DataFrame) -> DataFrame:
+def prior_stays(stays: DataFrame, max_los: int | None = None) -> DataFrame:
     """Every prior stay of each eligible index stay, overlapping ones included."""
-    return prior_pairs(distinct_stays(stays), None)
+    return prior_pairs(distinct_stays(stays), None, max_los=max_los)
 
 
-def prior_completed_stays(stays: DataFrame) -> DataFrame:
+def prior_completed_stays(stays: DataFrame, max_los: int | None = None) -> DataFrame:
     """Prior stays discharged 0 to 30 days before the index admission."""
-    return prior_pairs(distinct_stays(stays), 0)
+    return prior_pairs(distinct_stays(stays), 0, max_los=max_los)
 
 
 def with_msf(stays: DataFrame, msf_lookup: DataFrame) -> DataFrame:
@@ -96,7 +108,8 @@ def _measure_aggs(prefix: str) -> list:
             history_measures(lambda c: F.col(f"p_{c}"), F.col("p_key"))]
 
 
-def prior_frequency(labelled: DataFrame, msf_lookup: DataFrame) -> DataFrame:
+def prior_frequency(labelled: DataFrame, msf_lookup: DataFrame,
+                    max_los: int | None = None) -> DataFrame:
     """The 84 measures over all prior stays of each eligible index stay.
 
     ``labelled`` holds distinct stays (with padded DRGs).  One row per index
@@ -104,14 +117,14 @@ def prior_frequency(labelled: DataFrame, msf_lookup: DataFrame) -> DataFrame:
     the ``pif_`` measures.
     """
     prior = _prior_side(with_msf(labelled, msf_lookup), None, MAX_GAP, PRIOR_INPUTS)
-    pairs = _pairs(_index_side(labelled, []), prior)
+    pairs = _pairs(_index_side(labelled, []), prior, max_los)
     out = pairs.groupBy("i_link", BUCKET, "i_key").agg(*_measure_aggs(FREQUENCY_PREFIX))
     return out.select(F.col("i_link").alias(PATIENT), F.col("i_key").alias(KEY),
                       *[c for c in out.columns if c.startswith(FREQUENCY_PREFIX)])
 
 
 def prior_recency(labelled: DataFrame, msf_lookup: DataFrame,
-                  per_stay: bool = False) -> DataFrame:
+                  per_stay: bool = False, max_los: int | None = None) -> DataFrame:
     """The 84 measures over the most recent completed prior stays.
 
     Completed prior stays (gap 0 to 30) are grouped by index stay and by the
@@ -124,7 +137,7 @@ def prior_recency(labelled: DataFrame, msf_lookup: DataFrame,
     """
     prior = _prior_side(with_msf(labelled, msf_lookup), 0, MAX_GAP, PRIOR_INPUTS + ["drg"])
     index = _index_side(labelled, ["los", "drg", "target"])
-    pairs = _pairs(index, prior)
+    pairs = _pairs(index, prior, max_los)
     match = F.when(F.col("i_drg") == F.col("p_drg"), 1).otherwise(0)
     groups = pairs.groupBy(
         "i_link", BUCKET, "i_key", "i_day", "i_los", "p_day", "i_drg", "p_drg",

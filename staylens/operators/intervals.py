@@ -39,12 +39,15 @@ def interval_join(intervals: DataFrame, points: DataFrame, *,
                   interval_entity: str, lo: str, hi: str,
                   point_entity: str, point: str,
                   width: int = BUCKET_DAYS,
-                  max_span: int = MAX_SPAN_DAYS) -> DataFrame:
+                  max_span: int = MAX_SPAN_DAYS,
+                  span_bound: int | None = None) -> DataFrame:
     """Inner join of rows with ``lo <= point <= hi`` and equal, non-NULL entities.
 
     ``intervals`` and ``points`` must have disjoint column names.  The result
     holds the columns of both sides plus ``_bucket``, the bucket of the point,
-    and is hash-partitioned by (``point_entity``, ``_bucket``).
+    and is hash-partitioned by (``point_entity``, ``_bucket``).  A caller that
+    knows every interval spans at most ``span_bound`` days (by construction)
+    passes it to skip the count of long intervals.
     """
     ivals = intervals.where(
         F.col(interval_entity).isNotNull() & F.col(lo).isNotNull()
@@ -64,6 +67,8 @@ def interval_join(intervals: DataFrame, points: DataFrame, *,
         & (F.col("_ibucket") == F.col(BUCKET)) & inside,
         "inner").drop("_ibucket")
 
+    if span_bound is not None and span_bound <= max_span:
+        return bucketed
     long_ = ivals.where(span > max_span)
     n_long = long_.count()
     if n_long == 0:

@@ -48,8 +48,10 @@ def readmission_pairs(stays: DataFrame, min_gap: int = 1, max_gap: int = 30,
     later = stays.where(F.col("elective") != 1).select(
         F.col(KEY).alias("b_key"), F.col(PATIENT).alias("b_link"),
         F.col(DAY).alias("b_day"), *[F.col(c).alias(f"readmit_{c}") for c in details])
+    # hi - lo <= max_gap - min_gap: the window itself bounds every interval.
     joined = interval_join(first, later, interval_entity="a_link", lo="a_lo", hi="a_hi",
-                           point_entity="b_link", point="b_day")
+                           point_entity="b_link", point="b_day",
+                           span_bound=max(max_gap - min_gap, 0))
     joined = joined.where(F.col("a_key") != F.col("b_key"))
     pairs = joined.dropDuplicates(["b_link", BUCKET, "a_key", "b_key"])
     cols = [F.col("a_key").alias(KEY), F.col("b_key").alias(READMIT_KEY)]

@@ -46,6 +46,8 @@ class Batch:
         return self._work_dir or run_folder(self.spark, "batch")
 
     def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        """A stage read by several consumers: with ``store`` it is written once as
+        Parquet and read back, otherwise it stays part of each consumer's plan."""
         if not self.store:
             return df
         path = os.path.join(self.work_dir, name)
@@ -98,17 +100,31 @@ class Batch:
     def cohort(self) -> DataFrame:
         return cohort_ops.cohort_filter(self.labelled)
 
+    @cached_property
+    def max_los(self) -> int | None:
+        """Largest length of stay, read from the delivered stays (one column)."""
+        return history.max_length_of_stay(self.stays)
+
     @cached_property
     def frequency(self) -> DataFrame:
-        return history.prior_frequency(self.labelled, self.msf_lookup)
+        return history.prior_frequency(self.labelled, self.msf_lookup, self.max_los)
 
     @cached_property
     def recency(self) -> DataFrame:
-        return history.prior_recency(self.labelled, self.msf_lookup)
+        return history.prior_recency(self.labelled, self.msf_lookup, max_los=self.max_los)
+
+    @cached_property
+    def recency_by_stay(self) -> DataFrame:
+        return history.prior_recency(self.labelled, self.msf_lookup, per_stay=True,
+                                     max_los=self.max_los)
 
     # Feature table and exports.
     @cached_property
     def features(self) -> DataFrame:
+        if not self.store:
+            return feature_ops.feature_set(
+                self.labelled, self.hospitals, self.severity, self.msf_lookup, self.mdc_names,
+                self.frequency, self.recency)
         return self._stored("feature_set", feature_ops.feature_set(
             self.labelled, self.hospitals, self.severity, self.msf_lookup, self.mdc_names,
             self.frequency, self.recency))

@@ -62,12 +62,14 @@ def key_digit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 # History.
 def prior_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prior stay within 30 days of each eligible index stay."""
-    return history.prior_stays(tables.stays(spark, data_dir))
+    b = Batch(spark, data_dir)
+    return history.prior_stays(b.stays, b.max_los)
 
 
 def prior_completed_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prior stays discharged 0 to 30 days before each eligible index admission."""
-    return history.prior_completed_stays(tables.stays(spark, data_dir))
+    b = Batch(spark, data_dir)
+    return history.prior_completed_stays(b.stays, b.max_los)
 
 
 def prior_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +84,7 @@ def prior_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prior_recency_by_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency measures with one row per index stay instead of per patient-day."""
-    b = Batch(spark, data_dir)
-    return history.prior_recency(b.labelled, b.msf_lookup, per_stay=True)
+    return Batch(spark, data_dir).recency_by_stay
 
 
 # Catalogue and codes.
@@ -319,10 +320,10 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "cohort": b.cohort,
         "cohort_positive": b.cohort.where(F.col("target") == 1),
         "sample": cohort_ops.key_digit_sample(b.features),
-        "prior_stays": history.prior_stays(b.stays),
+        "prior_stays": history.prior_stays(b.stays, b.max_los),
         "prior_frequency": b.frequency,
         "prior_recency": b.recency,
-        "prior_recency_by_stay": history.prior_recency(b.labelled, b.msf_lookup, per_stay=True),
+        "prior_recency_by_stay": b.recency_by_stay,
         "severity_records": b.severity,
         "feature_set": b.features,
     })
