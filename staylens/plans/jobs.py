@@ -403,3 +403,10 @@ def preprocessed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export prepared for a learner: identifiers dropped, measures as doubles,
     right-open age bins, sentinels recoded."""
     return export_ops.preprocess(_export_rows(spark, data_dir))
+
+
+def full_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole batch into a new run folder; return each output's row count."""
+    from staylens.plans.pipeline import output_counts, run_full_pipeline
+    paths = run_full_pipeline(spark, data_dir, run_folder(spark, "pipeline"))
+    return output_counts(spark, paths)
