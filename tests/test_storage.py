@@ -85,3 +85,17 @@ def test_strict_load_of_good_lines(spark, tmp_path):
     got = severity.load_severity_strict(spark, lines, str(tmp_path / "ok"))
     assert sorted(map(tuple, got.collect())) == [(1, 2, 3, 4, 2016000000001),
                                                 (5, None, 7, 8, 2016000000002)]
+
+
+def test_full_pipeline_writes_every_stage(spark, small_dir, tmp_path):
+    from staylens.plans.pipeline import output_counts, run_full_pipeline
+    paths = run_full_pipeline(spark, small_dir, str(tmp_path / "run"))
+    counts = {r.output: r.row_count for r in output_counts(spark, paths).collect()}
+    assert set(counts) == {"lu_drg_names", "lu_drg_msf", "lu_mdc_names", "severity",
+                           "labelled_stays", "feature_set", "full_data", "sample_data"}
+    assert counts["full_data"] == counts["feature_set"]
+    assert counts["feature_set"] >= jobs.cohort_filter(spark, small_dir).count()
+    full = spark.read.parquet(paths["full_data"])
+    sample = spark.read.parquet(paths["sample_data"])
+    assert len(full.columns) == 238 and sample.subtract(full).count() == 0
+    assert all(str(r.key_nrd)[7:9] == "13" for r in sample.select("key_nrd").collect())
