@@ -63,7 +63,9 @@ def feature_set(labelled: DataFrame, hospitals: DataFrame, severity: DataFrame,
     # frequency have one row per key, and hospitals one per hospital.  So the
     # severity scores and the two lookups are de-duplicated on the values the
     # table shows, and no 238-column aggregation is needed.
-    sev = severity.select("key_nrd", *SEVERITY_COLUMNS).distinct()
+    # Hash-partitioned by key first, so the de-duplication and the join to
+    # the stays share one shuffle of the severity records.
+    sev = severity.select("key_nrd", *SEVERITY_COLUMNS).repartition("key_nrd").distinct()
     out = enrich_stays(cohort, hospitals, sev)
     rec = recency.select(F.col("key_nrd").alias("_r_key"), *RECENCY_COLUMNS)
     freq = frequency.select(F.col("key_nrd").alias("_f_key"), *FREQUENCY_COLUMNS)
