@@ -66,9 +66,10 @@ def export_frame(features: DataFrame, overflow_to_null: bool = False) -> DataFra
     return recode_sentinels(apply_dtypes(features, EXPORT_TYPES, overflow_to_null))
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Write Snappy Parquet without any index column, replacing ``path``."""
-    df.write.mode("overwrite").option("compression", "snappy").parquet(path)
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write Snappy Parquet without any index column; an existing ``path`` is an
+    error unless ``mode`` says otherwise."""
+    df.write.mode(mode).option("compression", "snappy").parquet(path)
 
 
 def training_scan(spark, path: str) -> DataFrame:

@@ -51,7 +51,7 @@ class Batch:
         if not self.store:
             return df
         path = os.path.join(self.work_dir, name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         return self.spark.read.parquet(path)
 
     # Delivered tables.

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from staylens.session import shared_dir
 
 
-def store_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing an earlier version."""
-    df.write.mode("overwrite").parquet(path)
+def store_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet at ``path``; an existing table is an error unless
+    ``mode`` says otherwise."""
+    df.write.mode(mode).parquet(path)
 
 
 def update_in_place(spark: SparkSession, path: str, updates: dict[str, Column]) -> DataFrame:

@@ -31,7 +31,8 @@ def load_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     return reader.schema(schema).csv(path)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write ``df`` as headerless delimited text, replacing ``path``."""
-    df.write.mode("overwrite").options(**_TEXT_OPTIONS).option("sep", sep) \
+def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
+    """Write ``df`` as headerless delimited text; an existing ``path`` is an
+    error unless ``mode`` says otherwise."""
+    df.write.mode(mode).options(**_TEXT_OPTIONS).option("sep", sep) \
         .option("nullValue", "").option("emptyValue", '""').csv(path)

@@ -57,7 +57,7 @@ def store_severity(spark: SparkSession, lines: DataFrame, path: str) -> tuple[Da
     text is scanned and split a single time.
     """
     parsed = parse_severity_lines(lines).withColumn("well_formed", F.col("reason").isNull())
-    parsed.write.mode("overwrite").partitionBy("well_formed").parquet(path)
+    parsed.write.partitionBy("well_formed").parquet(path)
     stored = spark.read.parquet(path)
     ok = F.col("well_formed").cast("boolean")
     records = stored.where(ok).select(*FIELDS)
@@ -79,7 +79,8 @@ def strict_severity(lines: DataFrame) -> DataFrame:
     return parsed.where(guard.cast("boolean")).select(*FIELDS)
 
 
-def load_severity_strict(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+def load_severity_strict(spark: SparkSession, lines: DataFrame, path: str,
+                         mode: str = "errorifexists") -> DataFrame:
     """All-or-nothing load: validate every line first, then write the table.
 
     A malformed line raises before anything is written, so an existing table
@@ -88,5 +89,5 @@ def load_severity_strict(spark: SparkSession, lines: DataFrame, path: str) -> Da
     bad = severity_quarantine(lines).limit(1).collect()
     if bad:
         raise ValueError(f"malformed severity line ({bad[0].reason}): {bad[0].line!r}")
-    strict_severity(lines).write.mode("overwrite").parquet(path)
+    strict_severity(lines).write.mode(mode).parquet(path)
     return spark.read.parquet(path)
