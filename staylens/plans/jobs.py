@@ -310,8 +310,12 @@ def repeated_stay_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of every stage of the batch."""
-    b = Batch(spark, data_dir)
+    """Row counts of every stage of the batch.
+
+    Labelled stays and the feature table are stored once in a run folder, so
+    the twelve counts do not each recompute the self-joins.
+    """
+    b = Batch(spark, data_dir, store=True)
     labels = ra.readmission_label(b.stays, b.pairs)
     return quality.stage_counts({
         "stays": distinct_stays(b.stays),

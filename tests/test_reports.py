@@ -26,3 +26,14 @@ NAMES = ["cohort_filter", "index_eligibility", "key_digit_sample", "sentinel_rec
 def test_matches_sql(spark, data_root, name, folder):
     data_dir = os.path.join(data_root, folder)
     assert_same_rows(getattr(jobs, name)(spark, data_dir), duck(data_dir), oracle.load(name))
+
+
+def test_stage_counts_agree_with_the_jobs(spark, small_dir):
+    counts = {r.stage: r.row_count for r in jobs.stage_counts(spark, small_dir).collect()}
+    assert counts["readmission_pairs"] == jobs.readmission_pairs(spark, small_dir).count()
+    assert counts["prior_stays"] == jobs.prior_stays(spark, small_dir).count()
+    assert counts["prior_frequency"] == jobs.prior_frequency(spark, small_dir).count()
+    assert counts["prior_recency"] == jobs.prior_recency(spark, small_dir).count()
+    assert counts["cohort"] == jobs.cohort_filter(spark, small_dir).count()
+    assert counts["stays"] == jobs.readmission_label(spark, small_dir).count()
+    assert counts["sample"] <= counts["cohort"] <= counts["stays"]
