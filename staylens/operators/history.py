@@ -97,7 +97,11 @@ def with_msf(stays: DataFrame, msf_lookup: DataFrame) -> DataFrame:
 
     A lookup key listed twice yields the stay twice, as a plain left join does.
     """
-    lookup = msf_lookup.select(F.col("drgver").alias("_lv"), F.col("drg").alias("_ld"), "msf")
+    # The lookup comes from the code catalogue: a few thousand entries at most,
+    # independent of the number of stays, so it is broadcast rather than
+    # shuffling the stays by DRG.
+    lookup = F.broadcast(
+        msf_lookup.select(F.col("drgver").alias("_lv"), F.col("drg").alias("_ld"), "msf"))
     joined = stays.join(lookup, (F.col("drgver") == F.col("_lv")) & (F.col("drg") == F.col("_ld")),
                         "left")
     return joined.drop("_lv", "_ld")
