@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm import sketch
-from staylens.llm.text import (gram_hashes, groups, span_hashes, starts_within, window_minima,
-                               words)
+from staylens.llm.text import (compressed, decompressed, gram_hashes, groups, span_hashes,
+                               starts_within, window_minima, words)
 
 WINDOW_WORDS = 50
 
@@ -76,8 +76,9 @@ def _kept(size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts, removed = [], [], []
-            for text, starts in zip(batch.column("text"), batch.column("starts")):
-                own = (text.as_py() or "").encode().split()
+            for text, length, starts in zip(batch.column("text").to_pylist(),
+                                            batch.column("size").to_pylist(), batch.column("starts")):
+                own = decompressed(text, length).split()
                 gone = np.zeros(len(own) + 1, np.int32)
                 if starts.is_valid:
                     starts = np.unique(starts.values.to_numpy())
@@ -108,11 +109,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                       F.struct(*[F.col(c) for c in docs.columns if c != text_col]).alias("rest"))
     # Rows that share an id may differ in text, so windows are returned to (id, text digest).
     narrow = own.where("id is not null and text is not null").select(
-        "id", "text", F.xxhash64("text").alias("digest"))
+        "id", "text", F.hash("text").alias("digest"))
     kind = own.schema["id"].dataType.simpleString()
     shared = sketch.repeated_cells(narrow, _anchors(window))
     found = narrow.mapInArrow(_candidates(window, shared),
-                              f"k1 bigint, k2 int, id {kind}, digest bigint, start int")
+                              f"k1 bigint, k2 int, id {kind}, digest int, start int")
     firsts = found.groupBy("k1", "k2").agg(F.min("id").alias("first"), F.max("id").alias("last")) \
         .where("first < last")
     # Joining on a struct gives both sides an exchange of their own, which
@@ -120,7 +121,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     repeats = found.select(F.struct("k1", "k2").alias("k"), "id", "digest", "start").join(
         firsts.select(F.struct("k1", "k2").alias("k"), "first"), "k").where("id > first")
     starts = repeats.groupBy("id", "digest").agg(F.collect_list("start").alias("starts"))
-    joined = own.withColumn("digest", F.xxhash64("text")).join(starts, ["id", "digest"], "left") \
-        .select("id", "text", "starts", "rest")
     rest = own.schema["rest"].dataType.simpleString()
+    texts = own.select("id", F.hash("text").alias("digest"), "text", "rest").mapInArrow(
+        compressed, f"id {kind}, digest int, text binary, rest {rest}, size bigint")
+    joined = texts.join(starts, ["id", "digest"], "left").select("id", "text", "size", "starts", "rest")
     return joined.mapInArrow(_kept(window), f"id {kind}, text string, n_words bigint, n_removed bigint, rest {rest}")

@@ -130,3 +130,22 @@ def starts_within(first: np.ndarray, n: int, total: int) -> tuple[np.ndarray, np
     counts = np.maximum(ends - first[:-1] - n + 1, 0)
     text = np.repeat(np.arange(len(counts)), counts)
     return np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts) + first[:-1][text], text
+
+
+_CODEC = "zstd"
+
+
+def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with column ``text`` compressed text by text, for a shuffle that
+    moves whole texts.  ``size`` is the text's length in bytes; a null stays null."""
+    for batch in batches:
+        texts = [None if t is None else t.encode() for t in batch.column("text").to_pylist()]
+        at = batch.schema.get_field_index("text")
+        packed = pa.array([None if t is None else pa.compress(t, _CODEC, asbytes=True) for t in texts], pa.binary())
+        yield batch.set_column(at, "text", packed).append_column(
+            "size", pa.array([None if t is None else len(t) for t in texts], pa.int64()))
+
+
+def decompressed(text: bytes | None, size: int | None) -> bytes:
+    """The UTF-8 bytes that :func:`compressed` packed; a null is empty."""
+    return pa.decompress(text, size, _CODEC, asbytes=True) if size else b""
