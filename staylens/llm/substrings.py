@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm import sketch
-from staylens.llm.text import (compressed, decompressed, gram_hashes, groups, span_hashes,
+from staylens.llm.text import (ROWS, compressed, decompressed, gram_hashes, groups, span_hashes,
                                starts_within, window_minima, words)
 
 WINDOW_WORDS = 50
@@ -74,7 +74,7 @@ def _candidates(size: int, shared):
 
 def _kept(size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
             texts, counts, removed = [], [], []
             for text, length, starts in zip(batch.column("text").to_pylist(),
                                             batch.column("size").to_pylist(), batch.column("starts")):

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are worked on in groups of about this many bytes; a longer text is a group of its own.
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 1_000_000
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -133,12 +133,14 @@ def starts_within(first: np.ndarray, n: int, total: int) -> tuple[np.ndarray, np
 
 
 _CODEC = "zstd"
+#: Rows compressed at a time.
+ROWS = 500
 
 
 def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches with column ``text`` compressed text by text, for a shuffle that
     moves whole texts.  ``size`` is the text's length in bytes; a null stays null."""
-    for batch in batches:
+    for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
         texts = [None if t is None else t.encode() for t in batch.column("text").to_pylist()]
         at = batch.schema.get_field_index("text")
         packed = pa.array([None if t is None else pa.compress(t, _CODEC, asbytes=True) for t in texts], pa.binary())
