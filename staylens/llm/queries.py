@@ -2,19 +2,38 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import substrings
+from staylens.llm import packing, substrings, tokens
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of 50 words that an earlier
     document has, and the SHA-256 digest of the words that stay."""
     kept = substrings.remove_repeated_passages(_table(spark, data_dir, "documents"))
     return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed",
                        F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of each document, and whether they exceed a context of 1,024."""
+    counted = tokens.count_tokens(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return counted.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens",
+                          (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4,096 tokens."""
+    packed = packing.pack_documents(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=2)
+    return packed.withColumnRenamed("id", "doc_id")
