@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import packing, substrings, tokens
+from staylens.llm import near_duplicates, packing, quality_rules, site_quality, substrings, tokens
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,3 +37,23 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4,096 tokens."""
     packed = packing.pack_documents(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=2)
     return packed.withColumnRenamed("id", "doc_id")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to; the first of a group stays."""
+    found = near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id",
+                        (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def site_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score of each document from its text and its source, and whether it stays."""
+    scored = site_quality.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return scored.withColumnRenamed("id", "doc_id").drop("digest")
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each document and the verdict of the certified quality rules."""
+    ruled = quality_rules.apply_quality_rules(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return ruled.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                        "n_repeat_words", "base_failed", "kept")

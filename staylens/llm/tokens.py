@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 #: Pieces whose counts a task keeps; the table is emptied when full.
 KEPT_PIECES = 500_000
 
-_WHITE = r"\t-\r \x85\xa0  -     　"
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Coarse pieces: none of the encoding's own pieces crosses their borders.
 _RUNS = regex.compile(rf" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 #: The split pattern that byte-level encodings of this family publish.
