@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import near_duplicates, packing, quality_rules, site_quality, substrings, tokens
+from staylens.llm import (archives, decontamination, near_duplicates, packing, quality_rules,
+                          site_quality, substrings, tokens)
+from staylens.session import run_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +59,17 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     ruled = quality_rules.apply_quality_rules(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
     return ruled.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
                         "n_repeat_words", "base_failed", "kept")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and list the records that are read back."""
+    folder = run_folder(spark, "archives")
+    archives.write_archives(_table(spark, data_dir, "pages"), folder, date="2016-01-01T00:00:00Z")
+    return archives.read_archives(spark, folder).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold at least three fifths of a benchmark text, with the text."""
+    found = decontamination.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id").drop("digest")
