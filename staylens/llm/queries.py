@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import (archives, decontamination, near_duplicates, packing, quality_rules,
+from staylens.llm import (archives, byte_strings, decontamination, near_duplicates, packing, quality_rules,
                           site_quality, substrings, tokens)
 from staylens.session import run_folder
 
@@ -73,3 +73,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold at least three fifths of a benchmark text, with the text."""
     found = decontamination.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     return found.withColumnRenamed("id", "doc_id").drop("digest")
+
+
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document lie in strings of 100 bytes that start earlier
+    in the corpus, and the SHA-256 digest of the bytes that stay."""
+    kept = byte_strings.remove_repeated_strings(_table(spark, data_dir, "documents"))
+    return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))

@@ -151,3 +151,8 @@ def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def decompressed(text: bytes | None, size: int | None) -> bytes:
     """The UTF-8 bytes that :func:`compressed` packed; a null is empty."""
     return pa.decompress(text, size, _CODEC, asbytes=True) if size else b""
+
+
+def byte_grams(data: np.ndarray, n: int) -> np.ndarray:
+    """A 64-bit fingerprint of the ``n`` bytes that start at each byte."""
+    return gram_hashes(_CODES[0][data], n)
