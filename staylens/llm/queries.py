@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import (archives, byte_strings, decontamination, near_duplicates, packing, quality_rules,
+from staylens.llm import (archives, byte_strings, decontamination, near_duplicates, packing,
+                          page_text, quality_rules,
                           site_quality, substrings, tokens)
 from staylens.session import run_folder
 
@@ -24,8 +25,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of 50 words that an earlier
     document has, and the SHA-256 digest of the words that stay."""
     kept = substrings.remove_repeated_passages(_table(spark, data_dir, "documents"))
-    return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed",
-                       F.sha2("text", 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +82,9 @@ def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = byte_strings.remove_repeated_strings(_table(spark, data_dir, "documents"))
     return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of each page."""
+    found = page_text.extract_main_text(_table(spark, data_dir, "pages"))
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("bigint").alias("n_chars"))

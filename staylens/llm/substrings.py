@@ -12,7 +12,7 @@ a window that also starts in a document with a smaller id is removed.
 2. A second pass keeps the windows whose anchor may occur in two documents and
    groups them exactly by a 96-bit fingerprint of the whole window.
 
-Defined results: a null text has no words; a row without an id is returned
+Defined results: a null text has no words and stays null; a row without an id is returned
 unchanged and removes nothing elsewhere; rows that share an id count as one
 document and don't remove each other's words.
 """
@@ -72,25 +72,35 @@ def _candidates(size: int, shared):
     return rows
 
 
+def _without(text: bytes, windows: np.ndarray, size: int) -> tuple[bytes, int, int]:
+    """(text, words, removed words): the text without the words that the windows cover.
+
+    White space after a removed word goes with it; all else stays as it is.
+    """
+    data = np.frombuffer(text, np.uint8)
+    starts, _, _ = words(data, np.array([0, len(data)]))
+    cover = np.zeros(len(starts) + 1, np.int32)
+    np.add.at(cover, windows, 1)
+    np.add.at(cover, windows + size, -1)
+    gone = np.flatnonzero(np.diff(np.r_[False, np.cumsum(cover)[:-1] > 0, False]))
+    cuts = np.r_[starts, len(text)][gone].reshape(-1, 2).tolist()
+    parts = [text[a:b] for a, b in zip([0, *(c[1] for c in cuts)], [*(c[0] for c in cuts), len(text)])]
+    return b"".join(parts), len(starts), int((gone[1::2] - gone[::2]).sum())
+
+
 def _kept(size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
             texts, counts, removed = [], [], []
             for text, length, starts in zip(batch.column("text").to_pylist(),
                                             batch.column("size").to_pylist(), batch.column("starts")):
-                own = decompressed(text, length).split()
-                gone = np.zeros(len(own) + 1, np.int32)
+                own = None if text is None else decompressed(text, length)
+                count, gone = len((own or b"").split()), 0
                 if starts.is_valid:
-                    starts = np.unique(starts.values.to_numpy())
-                    np.add.at(gone, starts, 1)
-                    np.add.at(gone, starts + size, -1)
-                    gone = np.cumsum(gone)[:-1] > 0
-                    kept = [w for w, g in zip(own, gone) if not g]
-                else:
-                    kept = own
-                texts.append(b" ".join(kept).decode())
-                counts.append(len(own))
-                removed.append(len(own) - len(kept))
+                    own, count, gone = _without(own, np.unique(starts.values.to_numpy()), size)
+                texts.append(None if own is None else own.decode())
+                counts.append(count)
+                removed.append(gone)
             yield pa.record_batch({
                 "id": batch.column("id"), "text": pa.array(texts, pa.string()),
                 "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
@@ -102,8 +112,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                              window: int = WINDOW_WORDS) -> DataFrame:
     """(``id``, ``text``, ``n_words``, ``n_removed``, ``rest``): one row for each row of ``docs``.
 
-    ``text`` has the words that stay, joined by one space.  ``rest`` is a
-    struct of all columns of ``docs`` as they were.
+    ``text`` has the words that stay, with the white space after each.  ``rest`` is a
+    struct of all other columns of ``docs``.
     """
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                       F.struct(*[F.col(c) for c in docs.columns if c != text_col]).alias("rest"))
