@@ -30,7 +30,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.text import LOWER, gram_hashes, groups, mixed, span_hashes, starts_within, words
+from staylens.llm.text import (LOWER, ROWS, compressed, decompressed, gram_hashes, groups, mixed,
+                               span_hashes, starts_within, words)
 from staylens.operators.episodes import connected_components
 from staylens.session import run_folder
 
@@ -68,10 +69,10 @@ def _sets(size: int, k: int):
                            for s in found]
             halves = np.array(digests, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.record_batch({
-                "id": batch.column("id"), "n": pa.array([len(s) for s in found], pa.int64()),
+                "id": batch.column("id"), "digest": batch.column("digest"),
+                "n": pa.array([len(s) for s in found], pa.int64()),
                 "c1": halves[:, 0].copy(), "c2": halves[:, 1].copy(),
-                "sketch": pa.array([s[:k].tobytes() for s in found], pa.binary()),
-                "grams": pa.array([s.tobytes() for s in found], pa.binary())})
+                "sketch": pa.array([s[:k].tobytes() for s in found], pa.binary())})
     return rows
 
 
@@ -107,31 +108,22 @@ def _likely(threshold: float, k: int):
     return rows
 
 
-def _confirmed(percent: int):
+def _confirmed(percent: int, shingle: int):
+    def full(texts: list, sizes: list) -> list[np.ndarray]:
+        texts = pa.array([decompressed(t, n).decode() for t, n in zip(texts, sizes)], pa.string())
+        return [own for _, own in shingle_sets(texts, shingle)]
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
+            ta, sa, tb, sb = (batch.column(c).to_pylist() for c in ("ta", "sa", "tb", "sb"))
             keep = np.zeros(batch.num_rows, bool)
-            for i, (a, b) in enumerate(zip(batch.column("ga"), batch.column("gb"))):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+            for i, (a, b) in enumerate(zip(full(ta, sa), full(tb, sb))):
                 common = len(np.intersect1d(a, b, assume_unique=True))
                 keep[i] = 100 * common >= percent * (len(a) + len(b) - common)
             yield batch.filter(pa.array(keep)).select(["a", "b"])
     return rows
 
 
-def _links(pairs: DataFrame, classes: DataFrame, percent: int, k: int, kind: str) -> DataFrame:
-    """The pairs (``a``, ``b``) of classes that are similar enough on their full sets."""
-    def side(name: str, value: str) -> DataFrame:
-        return classes.select(F.col("id").alias(name), F.col("n").alias(f"n{name}"), F.col(value).alias(f"{value[0]}{name}"))
-
-    ids = f"a {kind}, b {kind}"
-    sized = pairs.join(side("a", "sketch"), "a").join(side("b", "sketch"), "b") \
-        .where(f"100 * least(na, nb) >= {percent} * greatest(na, nb)")
-    likely = sized.select("a", "b", "sa", "sb", "na", "nb").mapInArrow(_likely(percent / 100, k), ids)
-    full = likely.join(side("a", "grams"), "a").join(side("b", "grams"), "b").select("a", "b", "ga", "gb")
-    return full.mapInArrow(_confirmed(percent), ids)
-
-
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = SHINGLE_WORDS, k: int = SKETCH_SIZE) -> DataFrame:
     """(``id``, ``n_shingles``, ``component_id``) for each id of ``docs``.
@@ -140,7 +132,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     documents whose sets share at least ``percent`` per cent of their union.
     """
     spark = docs.sparkSession
-    own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    own = docs.select(F.col(id_col).alias("id"), F.hash(F.col(text_col)).alias("digest"),
+                      F.col(text_col).alias("text")).where("id is not null")
     kind = own.schema["id"].dataType.simpleString()
     folder = run_folder(spark, "near-duplicates")
 
@@ -148,19 +141,34 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    sets = own.mapInArrow(_sets(shingle, k), f"id {kind}, n bigint, c1 bigint, c2 bigint, sketch binary, grams binary")
-    sets = stored(sets, "sets")
-    members = sets.groupBy("id").agg(F.max(F.struct("n", "c1", "c2")).alias("s")).select("id", "s.*")
+    sets = stored(own.mapInArrow(_sets(shingle, k), f"id {kind}, digest int, n bigint, c1 bigint, c2 bigint, sketch binary"), "sets")
+    members = sets.groupBy("id").agg(F.max(F.struct("n", "c1", "c2", "digest")).alias("s")).select("id", "s.*")
     heads = members.where("n > 0").groupBy("c1", "c2").agg(F.min("id").alias("id"))
-    classes = sets.join(heads.withColumnRenamed("id", "head"), ["c1", "c2"]).where("id = head") \
-        .dropDuplicates(["id"]).select("id", "n", "sketch", "grams")
-    classes = stored(classes, "classes")
+    classes = stored(sets.join(members.join(heads, ["id", "c1", "c2"]).select("id", "digest"), ["id", "digest"])
+                     .dropDuplicates(["id"]).select("id", "digest", "n", "sketch"), "classes")
+
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs (``a``, ``b``) of classes that are similar enough on their full sets."""
+        def side(i: str) -> DataFrame:
+            return classes.select(F.col("id").alias(i), F.col("n").alias(f"n{i}"), F.col("sketch").alias(f"s{i}"))
+
+        ids = f"a {kind}, b {kind}"
+        sized = pairs.join(side("a"), "a").join(side("b"), "b") \
+            .where(f"100 * least(na, nb) >= {percent} * greatest(na, nb)")
+        likely = stored(sized.mapInArrow(_likely(percent / 100, k), ids), f"{name}-likely")
+        wanted = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct().join(
+            classes.select("id", "digest"), "id")
+        texts = own.mapInArrow(compressed, f"id {kind}, digest int, text binary, size bigint") \
+            .join(wanted, ["id", "digest"]).dropDuplicates(["id"])
+        texts = stored(texts, f"{name}-texts")
+        ta, tb = (texts.select(F.col("id").alias(i), F.col("text").alias(f"t{i}"), F.col("size").alias(f"s{i}")) for i in "ab")
+        return stored(likely.join(ta, "a").join(tb, "b").mapInArrow(_confirmed(percent, shingle), ids), name)
 
     lists = stored(classes.select("id", "sketch").mapInArrow(_keys, f"key bigint, id {kind}"), "lists")
     smallest = lists.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
     stars = lists.join(smallest.select("key", "a"), "key").where("a < id") \
         .select("a", F.col("id").alias("b")).distinct()
-    links = stored(_links(stars, classes, percent, k, kind), "links")
+    links = confirmed(stars, "stars")
     found = connected_components(links, "a", "b")
 
     grouped = lists.join(found.withColumnRenamed("node", "id"), "id", "left") \
@@ -170,7 +178,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     left, right = (open_lists.select("key", F.col("id").alias(i), F.col("c").alias(f"c{i}")) for i in "ab")
     across = left.join(right, "key").where("ca < cb").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
-    more = _links(across, classes, percent, k, kind)
+    more = confirmed(across, "across")
     # Components of the first step are joined by the links of the second.
     merged = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more), "a", "b")
 
