@@ -5,10 +5,11 @@ class, and only one member of a class goes on.
 
 1. A class keeps the ``k`` smallest shingle fingerprints.  For two sets of
    similarity ``s``, each of the ``k`` smallest values of their union is in both
-   sets with probability ``s``.  Pairs of neighbouring retained values key the
-   inverted lists: two similar sets miss all common keys with a probability
-   of about 1e-9 at the default ``k`` and a similarity of 0.85, while a line or
-   passage that many unlike documents share fills few lists.
+   sets with probability ``s``.  Runs of four neighbouring retained values key the
+   inverted lists: two sets have no run in common with a probability below
+   1e-6 at the default ``k`` and a similarity of 0.85, while a line or passage
+   that many unlike documents share brings few of them into the same list.
+   Small sets, which one difference can part, are also listed by runs of two.
 2. In each list every class is compared with the list's smallest id.  The sketch
    of the union estimates the similarity; pairs far below the threshold go.
    The others are confirmed on the full sets.
@@ -40,6 +41,9 @@ SKETCH_SIZE = 48
 #: How far below the threshold an estimate may fall before a pair is dropped, in
 #: standard deviations of the estimate.
 MARGIN = 6.0
+#: Neighbouring retained values in a key, and the set size up to which pairs are keys too.
+RUN = 4
+SMALL_SET = 20
 
 
 def shingle_sets(column, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -77,17 +81,18 @@ def _sets(size: int, k: int):
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Two neighbouring retained values make a key; a single value is a key of its own."""
+    """The keys of the inverted lists that each class is in."""
     for batch in batches:
         keys, rows = [], []
         for row, sketch in enumerate(batch.column("sketch").to_pylist()):
             kept = np.frombuffer(sketch, np.uint64)
-            own = gram_hashes(kept, min(2, len(kept)))
-            keys.append(own)
-            rows.append(np.full(len(own), row))
+            for run in {min(RUN, len(kept)), *([min(2, len(kept))] if len(kept) <= SMALL_SET else [])}:
+                keys.append(gram_hashes(kept, run))
+                rows.append(np.full(len(keys[-1]), row))
         if keys:
+            at = pa.array(np.concatenate(rows))
             yield pa.record_batch({"key": np.concatenate(keys).view(np.int64),
-                                   "id": batch.column("id").take(pa.array(np.concatenate(rows)))})
+                                   "id": batch.column("id").take(at), "n": batch.column("n").take(at)})
 
 
 def _likely(threshold: float, k: int):
@@ -164,7 +169,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         ta, tb = (texts.select(F.col("id").alias(i), F.col("text").alias(f"t{i}"), F.col("size").alias(f"s{i}")) for i in "ab")
         return stored(likely.join(ta, "a").join(tb, "b").mapInArrow(_confirmed(percent, shingle), ids), name)
 
-    lists = stored(classes.select("id", "sketch").mapInArrow(_keys, f"key bigint, id {kind}"), "lists")
+    lists = stored(classes.mapInArrow(_keys, f"key bigint, id {kind}, n bigint"), "lists")
     smallest = lists.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
     stars = lists.join(smallest.select("key", "a"), "key").where("a < id") \
         .select("a", F.col("id").alias("b")).distinct()
@@ -172,11 +177,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     found = connected_components(links, "a", "b")
 
     grouped = lists.join(found.withColumnRenamed("node", "id"), "id", "left") \
-        .select("key", "id", F.coalesce("component", "id").alias("c"))
+        .select("key", "id", "n", F.coalesce("component", "id").alias("c"))
     mixed_lists = grouped.groupBy("key").agg(F.min("c").alias("c0"), F.max("c").alias("c1")).where("c0 < c1")
     open_lists = stored(grouped.join(mixed_lists.select("key"), "key"), "open")
-    left, right = (open_lists.select("key", F.col("id").alias(i), F.col("c").alias(f"c{i}")) for i in "ab")
-    across = left.join(right, "key").where("ca < cb").select(
+    left, right = (open_lists.select("key", F.col("id").alias(i), F.col("c").alias(f"c{i}"), F.col("n").alias(f"n{i}"))
+                   for i in "ab")
+    across = left.join(right, "key").where(
+        f"ca < cb and 100 * least(na, nb) >= {percent} * greatest(na, nb)").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
     more = confirmed(across, "across")
     # Components of the first step are joined by the links of the second.
