@@ -18,11 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
 
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(``node``, ``component``): the smallest node id of each node's component.
 
     ``edges`` holds node ids (integers) in ``src`` and ``dst``; direction is
@@ -33,7 +30,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     both = both.checkpoint()
     labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("l")) \
         .select(F.col("a").alias("node"), "l").checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nbr = both.join(labels.select(F.col("node").alias("b"), F.col("l").alias("nl")), "b") \
             .groupBy("a").agg(F.min("nl").alias("nl"))
         step = labels.join(nbr.withColumnRenamed("a", "node"), "node", "left") \
@@ -46,7 +43,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         labels = step.select("node", F.col("l_new").alias("l"))
         if changed == 0:
             return labels.select("node", F.col("l").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def readmission_episodes(pairs: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ _UINT8 = ({"s_hosp_u", "medsurgflag_m", "pif_i10_ndx"} | {n for _, n in MDC_FLAG
 def _export_type(name: str) -> str:
     if name in _INT64:
         return "bigint"
-    if name in _INT32:
+    # History counts and sums grow with a patient's stays.
+    if name in _INT32 or name.startswith(("pir_", "pif_")):
         return "int"
     if name in _INT16 or name in _UINT8:
         return "smallint"

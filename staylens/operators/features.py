@@ -75,9 +75,6 @@ def feature_set(labelled: DataFrame, hospitals: DataFrame, severity: DataFrame,
                             flag(F.col("msf") == "M").alias("medsurgflag_m")).distinct()
     mdc = mdc_lookup.select(F.col("drgver").alias("_c_ver"), F.col("mdc").alias("_c_mdc"),
                             F.col("mdc").alias("_mdc")).distinct()
-    # Both lookups come from the code catalogue, whose size does not grow with
-    # the stays: broadcast them instead of shuffling the cohort by code.
-    msf, mdc = F.broadcast(msf), F.broadcast(mdc)
     out = out.join(msf, (out["drgver"] == msf["_m_ver"]) & (out["drg"] == msf["_m_drg"]), "left")
     out = out.join(mdc, (out["drgver"] == mdc["_c_ver"]) & (out["mdc"] == mdc["_c_mdc"]), "left")
     return out.select(

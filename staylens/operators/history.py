@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from staylens.operators.cohort import index_eligible
 from staylens.operators.intervals import BUCKET, interval_join
-from staylens.operators.measures import PRIOR_INPUTS, history_measures
+from staylens.operators.measures import MEASURE_NAMES, PRIOR_INPUTS, history_measures
 from staylens.operators.stays import DAY, KEY, PATIENT, distinct_stays
 
 MAX_GAP = 30
@@ -50,46 +50,34 @@ def _prior_side(stays: DataFrame, min_gap: int | None, max_gap: int,
         *[F.col(c).alias(f"p_{c}") for c in extra if c != "los"])
 
 
-def _pairs(index: DataFrame, prior: DataFrame, max_los: int | None = None,
-           max_gap: int = MAX_GAP) -> DataFrame:
-    # A prior stay's interval spans its length of stay plus the window, so a
-    # known largest length of stay bounds every interval.
-    bound = None if max_los is None else max(max_los, 0) + max_gap
+def _pairs(index: DataFrame, prior: DataFrame) -> DataFrame:
     joined = interval_join(prior, index, interval_entity="p_link", lo="p_lo", hi="p_hi",
-                           point_entity="i_link", point="i_day", span_bound=bound)
+                           point_entity="i_link", point="i_day")
     gap = (F.col("i_day").cast("long") - F.col("p_day").cast("long")
            - F.col("p_los").cast("long"))
     return joined.where(F.col("i_key") != F.col("p_key")).withColumn("gap", gap)
 
 
-def max_length_of_stay(stays: DataFrame) -> int | None:
-    """Largest ``los`` of the stays (one small aggregation over one column)."""
-    return stays.agg(F.max("los")).collect()[0][0]
-
-
 def prior_pairs(stays: DataFrame, min_gap: int | None = None,
-                max_gap: int = MAX_GAP, max_los: int | None = None) -> DataFrame:
+                max_gap: int = MAX_GAP) -> DataFrame:
     """(``key_nrd``, ``prior_key_nrd``, ``gap``) over distinct stays.
 
     ``min_gap=None`` gives all prior stays; ``min_gap=0`` the completed ones.
-    ``max_los``, the largest length of stay if known, lets the interval join
-    skip its own check for long intervals.
     """
-    pairs = _pairs(_index_side(stays, []), _prior_side(stays, min_gap, max_gap, []),
-                   max_los, max_gap)
+    pairs = _pairs(_index_side(stays, []), _prior_side(stays, min_gap, max_gap, []))
     pairs = pairs.dropDuplicates(["i_link", BUCKET, "i_key", "p_key"])
     return pairs.select(F.col("i_key").alias(KEY), F.col("p_key").alias("prior_key_nrd"),
                         F.col("gap").cast("int").alias("gap"))
 
 
-def prior_stays(stays: DataFrame, max_los: int | None = None) -> DataFrame:
+def prior_stays(stays: DataFrame) -> DataFrame:
     """Every prior stay of each eligible index stay, overlapping ones included."""
-    return prior_pairs(distinct_stays(stays), None, max_los=max_los)
+    return prior_pairs(distinct_stays(stays), None)
 
 
-def prior_completed_stays(stays: DataFrame, max_los: int | None = None) -> DataFrame:
+def prior_completed_stays(stays: DataFrame) -> DataFrame:
     """Prior stays discharged 0 to 30 days before the index admission."""
-    return prior_pairs(distinct_stays(stays), 0, max_los=max_los)
+    return prior_pairs(distinct_stays(stays), 0)
 
 
 def with_msf(stays: DataFrame, msf_lookup: DataFrame) -> DataFrame:
@@ -97,23 +85,28 @@ def with_msf(stays: DataFrame, msf_lookup: DataFrame) -> DataFrame:
 
     A lookup key listed twice yields the stay twice, as a plain left join does.
     """
-    # The lookup comes from the code catalogue: a few thousand entries at most,
-    # independent of the number of stays, so it is broadcast rather than
-    # shuffling the stays by DRG.
-    lookup = F.broadcast(
-        msf_lookup.select(F.col("drgver").alias("_lv"), F.col("drg").alias("_ld"), "msf"))
+    lookup = msf_lookup.select(F.col("drgver").alias("_lv"), F.col("drg").alias("_ld"), "msf")
     joined = stays.join(lookup, (F.col("drgver") == F.col("_lv")) & (F.col("drg") == F.col("_ld")),
                         "left")
     return joined.drop("_lv", "_ld")
 
 
-def _measure_aggs(prefix: str) -> list:
-    return [agg.alias(prefix + name) for name, agg in
-            history_measures(lambda c: F.col(f"p_{c}"), F.col("p_key"))]
+def _measured(pairs: DataFrame, keys: list, prefix: str) -> DataFrame:
+    """The history measures by ``keys``.
+
+    They are summed by hospital first, so that the number of hospitals is a
+    plain count and both steps stay hash aggregates in the join's partitions.
+    """
+    measures = dict(history_measures(lambda c: F.col(f"p_{c}"), F.col("p_key")))
+    by_hospital = pairs.groupBy(*keys, F.col("p_hosp_nrd").alias("_hospital")).agg(
+        *[agg.alias(prefix + name) for name, agg in measures.items()])
+    names = by_hospital.columns[:len(keys)]
+    return by_hospital.groupBy(*names).agg(*[
+        (F.sum(prefix + name) if name in measures else F.count("_hospital")).alias(prefix + name)
+        for name in MEASURE_NAMES])
 
 
-def prior_frequency(labelled: DataFrame, msf_lookup: DataFrame,
-                    max_los: int | None = None) -> DataFrame:
+def prior_frequency(labelled: DataFrame, msf_lookup: DataFrame) -> DataFrame:
     """The 84 measures over all prior stays of each eligible index stay.
 
     ``labelled`` holds distinct stays (with padded DRGs).  One row per index
@@ -121,14 +114,14 @@ def prior_frequency(labelled: DataFrame, msf_lookup: DataFrame,
     the ``pif_`` measures.
     """
     prior = _prior_side(with_msf(labelled, msf_lookup), None, MAX_GAP, PRIOR_INPUTS)
-    pairs = _pairs(_index_side(labelled, []), prior, max_los)
-    out = pairs.groupBy("i_link", BUCKET, "i_key").agg(*_measure_aggs(FREQUENCY_PREFIX))
+    pairs = _pairs(_index_side(labelled, []), prior)
+    out = _measured(pairs, ["i_link", BUCKET, "i_key"], FREQUENCY_PREFIX)
     return out.select(F.col("i_link").alias(PATIENT), F.col("i_key").alias(KEY),
                       *[c for c in out.columns if c.startswith(FREQUENCY_PREFIX)])
 
 
 def prior_recency(labelled: DataFrame, msf_lookup: DataFrame,
-                  per_stay: bool = False, max_los: int | None = None) -> DataFrame:
+                  per_stay: bool = False) -> DataFrame:
     """The 84 measures over the most recent completed prior stays.
 
     Completed prior stays (gap 0 to 30) are grouped by index stay and by the
@@ -141,13 +134,12 @@ def prior_recency(labelled: DataFrame, msf_lookup: DataFrame,
     """
     prior = _prior_side(with_msf(labelled, msf_lookup), 0, MAX_GAP, PRIOR_INPUTS + ["drg"])
     index = _index_side(labelled, ["los", "drg", "target"])
-    pairs = _pairs(index, prior, max_los)
+    pairs = _pairs(index, prior)
     match = F.when(F.col("i_drg") == F.col("p_drg"), 1).otherwise(0)
-    groups = pairs.groupBy(
+    groups = _measured(pairs, [
         "i_link", BUCKET, "i_key", "i_day", "i_los", "p_day", "i_drg", "p_drg",
         match.alias("pir_drg_match"), F.col("gap").alias("pir_days_between"),
-        F.col("i_target").alias("pir_target"),
-    ).agg(*_measure_aggs(RECENCY_PREFIX))
+        F.col("i_target").alias("pir_target")], RECENCY_PREFIX)
     part = ["i_link", BUCKET, "i_key"] if per_stay else ["i_link", BUCKET, "i_day"]
     order = Window.partitionBy(*part).orderBy(
         F.desc("p_day"), F.asc("i_key"), F.asc("pir_days_between"), F.asc_nulls_last("p_drg"))

@@ -9,13 +9,8 @@ day buckets and the join key is (patient, bucket): every task sees only the
 stays of one patient within a few weeks, and a hot patient is spread over
 many tasks.
 
-Intervals longer than ``max_span`` days (impossible for valid lengths of
-stay, but not excluded by the data) would explode into many buckets.  They
-are counted first and, if any exist, take an exact fallback path joined on
-the patient alone: broadcast when their count is below a fixed bound,
-shuffled otherwise.  The fallback output is re-partitioned like the bucketed
-path, so the union keeps the (patient, bucket) partitioning that later
-aggregations and windows reuse without another shuffle.
+An interval is first clipped to the days that the points cover, so a freak
+length of stay fills no more buckets than there are days in the data.
 """
 
 from __future__ import annotations
@@ -24,9 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKET_DAYS = 32
-MAX_SPAN_DAYS = 512
-# Largest number of long intervals that is broadcast to every task.
-BROADCAST_LONG_ROWS = 200_000
 BUCKET = "_bucket"
 
 
@@ -39,15 +31,14 @@ def interval_join(intervals: DataFrame, points: DataFrame, *,
                   interval_entity: str, lo: str, hi: str,
                   point_entity: str, point: str,
                   width: int = BUCKET_DAYS,
-                  max_span: int = MAX_SPAN_DAYS,
-                  span_bound: int | None = None) -> DataFrame:
+                  short: bool = False) -> DataFrame:
     """Inner join of rows with ``lo <= point <= hi`` and equal, non-NULL entities.
 
     ``intervals`` and ``points`` must have disjoint column names.  The result
     holds the columns of both sides plus ``_bucket``, the bucket of the point,
-    and is hash-partitioned by (``point_entity``, ``_bucket``).  A caller that
-    knows every interval spans at most ``span_bound`` days (by construction)
-    passes it to skip the count of long intervals.
+    and is hash-partitioned by (``point_entity``, ``_bucket``).  Callers whose
+    intervals are short by construction pass ``short`` and save the look at the
+    range of days.
     """
     ivals = intervals.where(
         F.col(interval_entity).isNotNull() & F.col(lo).isNotNull()
@@ -56,26 +47,15 @@ def interval_join(intervals: DataFrame, points: DataFrame, *,
     pts = pts.withColumn(BUCKET, day_bucket(F.col(point), width))
 
     inside = (F.col(point) >= F.col(lo)) & (F.col(point) <= F.col(hi))
-    span = F.col(hi).cast("long") - F.col(lo).cast("long")
-
-    short = ivals.where(span <= max_span).withColumn(
-        "_ibucket",
-        F.explode(F.sequence(day_bucket(F.col(lo), width), day_bucket(F.col(hi), width))))
-    bucketed = short.join(
+    first, last = F.col(lo), F.col(hi)
+    if not short:
+        days = pts.agg(F.min(point), F.max(point)).first()
+        first = F.greatest(first, F.lit(days[0]))
+        last = F.least(last, F.lit(days[1]))
+    bucketed = ivals.where(first <= last).withColumn(
+        "_ibucket", F.explode(F.sequence(day_bucket(first, width), day_bucket(last, width))))
+    return bucketed.join(
         pts,
         (F.col(interval_entity) == F.col(point_entity))
         & (F.col("_ibucket") == F.col(BUCKET)) & inside,
         "inner").drop("_ibucket")
-
-    if span_bound is not None and span_bound <= max_span:
-        return bucketed
-    long_ = ivals.where(span > max_span)
-    n_long = long_.count()
-    if n_long == 0:
-        return bucketed
-    if n_long <= BROADCAST_LONG_ROWS:
-        long_ = F.broadcast(long_)
-    fallback = long_.join(
-        pts, (F.col(interval_entity) == F.col(point_entity)) & inside, "inner")
-    fallback = fallback.repartition(F.col(point_entity), F.col(BUCKET))
-    return bucketed.unionByName(fallback)

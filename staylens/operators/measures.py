@@ -43,7 +43,8 @@ def _guarded_sum(value: Column, valid: Column) -> Column:
 
 
 def history_measures(c: Callable[[str], Column], key: Column) -> list[tuple[str, Column]]:
-    """(suffix, aggregate) for every measure, in export order.
+    """(suffix, aggregate) for every measure that is a sum, in export order; the
+    number of distinct hospitals is not among them.
 
     ``c(name)`` returns the prior stay's column ``name``; ``key`` is its key.
     """
@@ -53,10 +54,6 @@ def history_measures(c: Callable[[str], Column], key: Column) -> list[tuple[str,
         ("elective", _guarded_sum(c("elective"), c("elective").isin(0, 1))),
         # A NULL indicator counts as an emergency record.
         ("hcup_ed", _count_if(~c("hcup_ed").eqNullSafe(0))),
-        # Distinct hospitals as the size of a set: one aggregation pass instead
-        # of the extra shuffles of a distinct-count rewrite.  The set is bounded
-        # by the number of hospitals.
-        ("hosp_nrd", F.size(F.collect_set(c("hosp_nrd"))).cast("long")),
         ("los", _guarded_sum(c("los"), c("los").between(0, 365))),
         ("i10_ndx", F.sum(c("i10_ndx"))),
         ("i10_necause", F.sum(c("i10_necause"))),

@@ -51,7 +51,7 @@ def readmission_pairs(stays: DataFrame, min_gap: int = 1, max_gap: int = 30,
     # hi - lo <= max_gap - min_gap: the window itself bounds every interval.
     joined = interval_join(first, later, interval_entity="a_link", lo="a_lo", hi="a_hi",
                            point_entity="b_link", point="b_day",
-                           span_bound=max(max_gap - min_gap, 0))
+                           short=True)
     joined = joined.where(F.col("a_key") != F.col("b_key"))
     pairs = joined.dropDuplicates(["b_link", BUCKET, "a_key", "b_key"])
     cols = [F.col("a_key").alias(KEY), F.col("b_key").alias(READMIT_KEY)]

@@ -100,23 +100,17 @@ class Batch:
     def cohort(self) -> DataFrame:
         return cohort_ops.cohort_filter(self.labelled)
 
-    @cached_property
-    def max_los(self) -> int | None:
-        """Largest length of stay, read from the delivered stays (one column)."""
-        return history.max_length_of_stay(self.stays)
-
     @cached_property
     def frequency(self) -> DataFrame:
-        return history.prior_frequency(self.labelled, self.msf_lookup, self.max_los)
+        return history.prior_frequency(self.labelled, self.msf_lookup)
 
     @cached_property
     def recency(self) -> DataFrame:
-        return history.prior_recency(self.labelled, self.msf_lookup, max_los=self.max_los)
+        return history.prior_recency(self.labelled, self.msf_lookup)
 
     @cached_property
     def recency_by_stay(self) -> DataFrame:
-        return history.prior_recency(self.labelled, self.msf_lookup, per_stay=True,
-                                     max_los=self.max_los)
+        return history.prior_recency(self.labelled, self.msf_lookup, per_stay=True)
 
     # Feature table and exports.
     @cached_property

@@ -63,13 +63,13 @@ def key_digit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def prior_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prior stay within 30 days of each eligible index stay."""
     b = Batch(spark, data_dir)
-    return history.prior_stays(b.stays, b.max_los)
+    return history.prior_stays(b.stays)
 
 
 def prior_completed_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prior stays discharged 0 to 30 days before each eligible index admission."""
     b = Batch(spark, data_dir)
-    return history.prior_completed_stays(b.stays, b.max_los)
+    return history.prior_completed_stays(b.stays)
 
 
 def prior_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,8 @@ def severity_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """All severity lines as records; the job fails on any malformed line."""
-    return severity.strict_severity(tables.severity_lines(spark, data_dir))
+    path = os.path.join(run_folder(spark, "severity-strict"), "records")
+    return severity.load_severity_strict(spark, tables.severity_lines(spark, data_dir), path)
 
 
 def enrich_stays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,7 +325,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "cohort": b.cohort,
         "cohort_positive": b.cohort.where(F.col("target") == 1),
         "sample": cohort_ops.key_digit_sample(b.features),
-        "prior_stays": history.prior_stays(b.stays, b.max_los),
+        "prior_stays": history.prior_stays(b.stays),
         "prior_frequency": b.frequency,
         "prior_recency": b.recency,
         "prior_recency_by_stay": b.recency_by_stay,
@@ -361,28 +362,28 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.feature_importances(spark, model)
 
 
-def _cross_validation(spark: SparkSession, data_dir: str, sample: bool = False):
-    return train.cross_validate(_export_rows(spark, data_dir, sample))
+def _scores(spark: SparkSession, data_dir: str, sample: bool = False) -> DataFrame:
+    return train.out_of_fold_scores(_export_rows(spark, data_dir, sample))
 
 
 def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold readmission probability of every exported stay."""
-    return _cross_validation(spark, data_dir).scores.select("key_nrd", "fold", "score")
+    return _scores(spark, data_dir).select("key_nrd", "fold", "score")
 
 
 def cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold AUC of the boosted-tree classifier on the full export, and their mean."""
-    return train.auc_table(spark, _cross_validation(spark, data_dir).aucs)
+    return train.auc_table(spark, train.fold_aucs(_scores(spark, data_dir)))
 
 
 def sample_cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold AUC of the boosted-tree classifier on the one-percent sample export."""
-    return train.auc_table(spark, _cross_validation(spark, data_dir, sample=True).aucs)
+    return train.auc_table(spark, train.fold_aucs(_scores(spark, data_dir, sample=True)))
 
 
 def visit_count_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC of the prior-visit count as a readmission score."""
-    return metrics.exact_auc(_export_rows(spark, data_dir), "target", "pif_visits")
+    return metrics.exact_auc(Batch(spark, data_dir).features.select("target", "pif_visits"), "target", "pif_visits")
 
 
 def readmission_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

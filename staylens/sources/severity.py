@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staylens.schemas import SEVERITY_FIELDS
 
 FIELDS = [name for name, _ in SEVERITY_FIELDS]
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 
 def _body(line: Column) -> Column:

@@ -56,7 +56,9 @@ class LabelState:
     def _read(self, path: str, upto: int | None = None) -> DataFrame | None:
         try:
             df = self.spark.read.parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return df if upto is None else df.where(F.col(BATCH) <= upto)
 

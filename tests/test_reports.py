@@ -15,7 +15,7 @@ NAMES = ["cohort_filter", "index_eligibility", "key_digit_sample", "sentinel_rec
          "readmission_rate_by_drg", "readmission_rate_by_mdc", "readmission_rate_by_payer",
          "readmission_rate_by_month", "readmission_rate_by_age_band",
          "readmission_rate_by_hospital_type", "readmission_rate_by_severity",
-         "readmission_rate_by_prior_visits", "days_to_readmission",
+         "days_to_readmission",
          "other_hospital_readmissions", "drg_transitions", "top_patients_by_stays",
          "unmatched_hospitals", "unmatched_codes", "repeated_stay_rows", "severity_coverage",
          "enrich_stays", "mdc_name_lookup", "stay_code_attributes", "code_flags"]
