@@ -4,18 +4,19 @@ A document is the set of its word shingles.  Documents with equal sets form a
 class, and only one member of a class goes on.
 
 1. A class keeps the ``k`` smallest shingle fingerprints.  For two sets of
-   similarity ``s``, each of the ``k`` smallest values of their union is in both
-   sets with probability ``s``.  Runs of four neighbouring retained values key the
-   inverted lists: two sets have no run in common with a probability below
-   1e-6 at the default ``k`` and a similarity of 0.85, while a line or passage
-   that many unlike documents share brings few of them into the same list.
-   Small sets, which one difference can part, are also listed by runs of two.
+   similarity ``s``, each of the smallest values of their union is in both sets
+   with probability ``s``.  Runs of four neighbours among the first 48 values key
+   the inverted lists: two sets have no run in common with a probability below
+   2e-6 at a similarity of 0.85, while a line or passage that many unlike
+   documents share brings few of them into the same list.  Small sets, which one
+   difference can part, are also listed by runs of two.
 2. In each list every class is compared with the list's smallest id.  The sketch
    of the union estimates the similarity; pairs far below the threshold go.
    The others are confirmed on the full sets.
 3. Links found so far give components.  Lists that still hold several components
-   are joined with themselves across components only, so a group of a
-   thousand near copies costs a thousand comparisons and no link is lost.
+   are compared in blocks of bounded size, sketch against sketch, and give only
+   the pairs that may join two components, so no link is lost and a group never
+   becomes a table of its pairs.  These pairs are confirmed like the others.
 
 Defined results: a null or wordless text has an empty set and no links; rows
 without an id are left out; rows that share an id are one document's versions,
@@ -37,13 +38,18 @@ from staylens.operators.episodes import connected_components
 from staylens.session import run_folder
 
 SHINGLE_WORDS = 5
-SKETCH_SIZE = 48
+SKETCH_SIZE = 256
 #: How far below the threshold an estimate may fall before a pair is dropped, in
 #: standard deviations of the estimate.
-MARGIN = 6.0
+MARGIN = 5.0
+#: How many of the retained values key the inverted lists.
+KEYED = 48
 #: Neighbouring retained values in a key, and the set size up to which pairs are keys too.
 RUN = 4
 SMALL_SET = 20
+#: Classes of a list in one block, and fingerprints compared at a time.
+BLOCK = 1000
+COLUMNS = 4096
 
 
 def shingle_sets(column, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -76,7 +82,7 @@ def _sets(size: int, k: int):
                 "id": batch.column("id"), "digest": batch.column("digest"),
                 "n": pa.array([len(s) for s in found], pa.int64()),
                 "c1": halves[:, 0].copy(), "c2": halves[:, 1].copy(),
-                "sketch": pa.array([s[:k].tobytes() for s in found], pa.binary())})
+                "sketch": pa.array([(s[:k] >> np.uint64(32)).astype(np.uint32).tobytes() for s in found], pa.binary())})
     return rows
 
 
@@ -85,34 +91,95 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys, rows = [], []
         for row, sketch in enumerate(batch.column("sketch").to_pylist()):
-            kept = np.frombuffer(sketch, np.uint64)
+            kept = np.frombuffer(sketch, np.uint32)[:KEYED].astype(np.uint64)
             for run in {min(RUN, len(kept)), *([min(2, len(kept))] if len(kept) <= SMALL_SET else [])}:
                 keys.append(gram_hashes(kept, run))
                 rows.append(np.full(len(keys[-1]), row))
         if keys:
             at = pa.array(np.concatenate(rows))
-            yield pa.record_batch({"key": np.concatenate(keys).view(np.int64),
-                                   "id": batch.column("id").take(at), "n": batch.column("n").take(at)})
+            yield pa.record_batch({"key": np.concatenate(keys).view(np.int64), "id": batch.column("id").take(at)})
 
 
-def _likely(threshold: float, k: int):
+def possible_links(sketches: list[np.ndarray], sizes: np.ndarray, percent: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(possible, whole): which pairs of sets the sketches of their unions allow to be
+    linked, and for which pairs the sketches are the whole sets."""
+    values, column = np.unique(np.concatenate(sketches), return_inverse=True)
+    row = np.repeat(np.arange(len(sketches)), [len(s) for s in sketches])
+    shared = np.bincount(column, minlength=len(values)) > 1
+    column, row = (np.cumsum(shared) - 1)[column[shared[column]]], row[shared[column]]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    common = np.zeros((len(sketches), len(sketches)), np.float32)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        own = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        member = np.zeros((len(sketches), min(COLUMNS, int(shared.sum()) - start)), np.float32)
+        member[row[own], column[own] - start] = 1
+        common += member @ member.T
+    # Both sketches are complete up to the smaller of their largest values.
+    whole = sizes <= k
+    reach = np.where(whole, np.uint64(2**32), np.array([s[-1] if len(s) else 0 for s in sketches], np.uint64))
+    within = np.stack([np.searchsorted(s, reach, side="right") for s in sketches])
+    union = np.maximum(within + within.T - common, 1)
+    whole = whole[:, None] & whole[None, :]
+    threshold = percent / 100
+    slack = np.where(whole, 1e-6, MARGIN * np.sqrt(threshold * (1 - threshold) / union))
+    alike = 100 * np.minimum.outer(sizes, sizes) >= percent * np.maximum.outer(sizes, sizes)
+    return alike & (common >= (threshold - slack) * union), whole
+
+
+def _likely(percent: int, k: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pairs whose union sketch allows the threshold."""
         for batch in batches:
             keep = np.zeros(batch.num_rows, bool)
             for i, (a, b, n, m) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("sa", "sb", "na", "nb")))):
-                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                union = np.union1d(a, b)[:k]
-                common = np.isin(union, a) & np.isin(union, b)
-                if max(n, m) <= k:  # whole sets
-                    keep[i] = True
-                    continue
-                slack = MARGIN * (threshold * (1 - threshold) / len(union)) ** 0.5
-                keep[i] = common.mean() >= threshold - slack
+                pair = [np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)]
+                keep[i] = possible_links(pair, np.array([n, m]), percent, k)[0][0, 1]
             yield batch.filter(pa.array(keep)).select(["a", "b"])
     return rows
 
 
+def _forest(linked: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links that connect all that ``linked`` connects, at most one for each row."""
+    fresh = linked.any(axis=1)
+    while fresh.any():
+        queue = [int(np.argmax(fresh))]
+        fresh[queue[0]] = False
+        while queue:
+            at = queue.pop()
+            found = np.flatnonzero(linked[at] & fresh)
+            fresh[found] = False
+            queue.extend(found.tolist())
+            yield from ((at, int(i)) for i in found)
+
+
+def _block_links(percent: int, k: int):
+    """Pairs of different components that may be linked, from rows sorted by block."""
+    def compare(block: pa.Table) -> pa.RecordBatch:
+        sketches = [np.frombuffer(s, np.uint32) for s in block.column("sketch").to_pylist()]
+        component = np.unique(block.column("c").to_numpy(), return_inverse=True)[1]
+        possible, whole = possible_links(sketches, block.column("n").to_numpy(), percent, k)
+        possible &= component[:, None] != component[None, :]
+        pairs = [*_forest(possible & whole), *np.argwhere(np.triu(possible & ~whole)).tolist()]
+        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+        return pa.record_batch({"a": block.column("id").take(pa.array(a)).combine_chunks(),
+                                "b": block.column("id").take(pa.array(b)).combine_chunks()})
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if rest is None else pa.concat_tables([rest, table])
+            marks = np.stack([table.column(c).to_numpy() for c in ("key", "low", "high")])
+            cuts = [0, *(np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(axis=0)) + 1).tolist()]
+            for start, stop in zip(cuts, cuts[1:]):
+                yield compare(table.slice(start, stop - start))
+            rest = table.slice(cuts[-1])
+        if rest is not None and rest.num_rows:
+            yield compare(rest)
+    return rows
+
+
 def _confirmed(percent: int, shingle: int):
     def full(texts: list, sizes: list) -> list[np.ndarray]:
         texts = pa.array([decompressed(t, n).decode() for t, n in zip(texts, sizes)], pa.string())
@@ -160,7 +227,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         ids = f"a {kind}, b {kind}"
         sized = pairs.join(side("a"), "a").join(side("b"), "b") \
             .where(f"100 * least(na, nb) >= {percent} * greatest(na, nb)")
-        likely = stored(sized.mapInArrow(_likely(percent / 100, k), ids), f"{name}-likely")
+        likely = stored(sized.mapInArrow(_likely(percent, k), ids), f"{name}-likely")
         wanted = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct().join(
             classes.select("id", "digest"), "id")
         texts = own.mapInArrow(compressed, f"id {kind}, digest int, text binary, size bigint") \
@@ -169,7 +236,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         ta, tb = (texts.select(F.col("id").alias(i), F.col("text").alias(f"t{i}"), F.col("size").alias(f"s{i}")) for i in "ab")
         return stored(likely.join(ta, "a").join(tb, "b").mapInArrow(_confirmed(percent, shingle), ids), name)
 
-    lists = stored(classes.mapInArrow(_keys, f"key bigint, id {kind}, n bigint"), "lists")
+    lists = stored(classes.mapInArrow(_keys, f"key bigint, id {kind}"), "lists")
     smallest = lists.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
     stars = lists.join(smallest.select("key", "a"), "key").where("a < id") \
         .select("a", F.col("id").alias("b")).distinct()
@@ -177,14 +244,22 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     found = connected_components(links, "a", "b")
 
     grouped = lists.join(found.withColumnRenamed("node", "id"), "id", "left") \
-        .select("key", "id", "n", F.coalesce("component", "id").alias("c"))
-    mixed_lists = grouped.groupBy("key").agg(F.min("c").alias("c0"), F.max("c").alias("c1")).where("c0 < c1")
-    open_lists = stored(grouped.join(mixed_lists.select("key"), "key"), "open")
-    left, right = (open_lists.select("key", F.col("id").alias(i), F.col("c").alias(f"c{i}"), F.col("n").alias(f"n{i}"))
-                   for i in "ab")
-    across = left.join(right, "key").where(
-        f"ca < cb and 100 * least(na, nb) >= {percent} * greatest(na, nb)").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
+        .select("key", "id", F.coalesce("component", "id").alias("c"))
+    # Lists with the same members are compared once.
+    mixed_lists = grouped.groupBy("key").agg(
+        F.min("c").alias("c0"), F.max("c").alias("c1"), F.count("*").alias("members"),
+        F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("all")) \
+        .where("c0 < c1").groupBy("members", "all").agg(F.min("key").alias("key"))
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    open_lists = grouped.join(mixed_lists.select("key", blocks.alias("blocks")), "key") \
+        .withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .where("blocks = 1 or own <> other") \
+        .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "c")
+    across = open_lists.join(classes.select("id", "n", "sketch"), "id") \
+        .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high") \
+        .mapInArrow(_block_links(percent, k), f"a {kind}, b {kind}") \
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = confirmed(across, "across")
     # Components of the first step are joined by the links of the second.
     merged = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more), "a", "b")

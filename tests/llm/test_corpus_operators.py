@@ -130,7 +130,7 @@ def test_packing(docs, rows, none, targets):
     assert packing.pack_documents(none, path, 2).count() == 0
 
 
-def test_near_duplicates(docs, rows, none):
+def _check_near_duplicates(docs, rows):
     sets = {}
     for i, t, *_ in rows:
         own = re.findall(WORD, "".join(c.lower() if c.isascii() else c for c in t or ""))
@@ -143,9 +143,30 @@ def test_near_duplicates(docs, rows, none):
                 group = {k: new if g == old else g for k, g in group.items()}
     got = {r.id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs).collect()}
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
+    return len(set(group.values()))
+
+
+def test_near_duplicates(docs, rows, none):
+    _check_near_duplicates(docs, rows)
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+@pytest.mark.parametrize("length", [150, 600])
+def test_near_duplicates_around_the_threshold(spark, monkeypatch, length):
+    """Variants of one text, linked to few others or none, in several blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    rng = random.Random(length)
+    base = [f"w{rng.randrange(5000)}" for _ in range(length)]
+    rows = []
+    for i in range(90):
+        own = list(base)
+        for _ in range(rng.randrange(length // 30 + 1)):
+            own[rng.randrange(length)] = f"new{rng.randrange(10**6)}"
+        rows.append((i, " ".join(own)))
+    groups = _check_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), rows)
+    assert 1 < groups < 90
+
+
 def test_statistics(docs, rows):
     got = {r.doc_id: r for r in statistics.text_statistics(docs.select("doc_id", "text")).collect()}
     for i, t, *_ in rows:
