@@ -29,9 +29,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.llm import sketch
 from staylens.llm.text import (LOWER, ROWS, compressed, decompressed, gram_hashes, groups, mixed,
                                span_hashes, starts_within, words)
 from staylens.operators.episodes import connected_components
@@ -90,8 +92,8 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The keys of the inverted lists that each class is in."""
     for batch in batches:
         keys, rows = [], []
-        for row, sketch in enumerate(batch.column("sketch").to_pylist()):
-            kept = np.frombuffer(sketch, np.uint32)[:KEYED].astype(np.uint64)
+        for row, values in enumerate(batch.column("sketch").to_pylist()):
+            kept = np.frombuffer(values, np.uint32)[:KEYED].astype(np.uint64)
             for run in {min(RUN, len(kept)), *([min(2, len(kept))] if len(kept) <= SMALL_SET else [])}:
                 keys.append(gram_hashes(kept, run))
                 rows.append(np.full(len(keys[-1]), row))
@@ -196,6 +198,22 @@ def _confirmed(percent: int, shingle: int):
     return rows
 
 
+def _twice(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Every key counted as repeated, which makes the sketch a set of keys."""
+    for batch in batches:
+        yield np.repeat(batch.column("key").to_numpy().view(np.uint64), 2)
+
+
+def _texts_of(known: Broadcast):
+    """The compressed texts of the rows whose key may be known."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("key").to_numpy().view(np.uint64)
+            own = batch.filter(pa.array(sketch.maybe_repeated(known.value, keys)))
+            yield from compressed([own.select(["id", "digest", "text"])])
+    return rows
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = SHINGLE_WORDS, k: int = SKETCH_SIZE) -> DataFrame:
     """(``id``, ``n_shingles``, ``component_id``) for each id of ``docs``.
@@ -228,9 +246,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         sized = pairs.join(side("a"), "a").join(side("b"), "b") \
             .where(f"100 * least(na, nb) >= {percent} * greatest(na, nb)")
         likely = stored(sized.mapInArrow(_likely(percent, k), ids), f"{name}-likely")
-        wanted = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct().join(
-            classes.select("id", "digest"), "id")
-        texts = own.mapInArrow(compressed, f"id {kind}, digest int, text binary, size bigint") \
+        wanted = stored(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct().join(
+            classes.select("id", "digest"), "id"), f"{name}-wanted")
+        # Only texts that a pair needs are shuffled.
+        key = F.xxhash64("id", "digest").alias("key")
+        known = sketch.repeated_cells(wanted.select(key), _twice)
+        texts = own.select("*", key).mapInArrow(_texts_of(known), f"id {kind}, digest int, text binary, size bigint") \
             .join(wanted, ["id", "digest"]).dropDuplicates(["id"])
         texts = stored(texts, f"{name}-texts")
         ta, tb = (texts.select(F.col("id").alias(i), F.col("text").alias(f"t{i}"), F.col("size").alias(f"s{i}")) for i in "ab")
