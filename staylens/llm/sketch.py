@@ -3,11 +3,13 @@
 Every partition counts its own keys and sends only the cells that it touched.
 The cells are merged block by block on the executors.  What comes back is one
 bit per cell, set where the merged count reaches 2, so the size of the
-broadcast is fixed by :data:`CELL_BITS` and does not grow with the data.
+broadcast is fixed by :data:`CELL_BITS` and does not grow with the data.  The
+bits travel compressed and are only unpacked where tasks read them.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -58,7 +60,26 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts[np.frombuffer(more, np.uint32)] = 2
     for slot, counts in merged.items():
         yield pa.record_batch({"slot": pa.array([slot], pa.int32()),
-                               "bits": [np.packbits(counts > 1, bitorder="little").tobytes()]})
+                               "bits": [zlib.compress(np.packbits(counts > 1, bitorder="little").tobytes(), 1)]})
+
+
+def _unpacked(blocks: dict[int, bytes]) -> np.ndarray:
+    """The bits of all cells; a block that no key touched is empty."""
+    size = (1 << BLOCK_BITS) // 8
+    bits = np.zeros((ROWS << CELL_BITS) // 8, np.uint8)
+    for slot, block in blocks.items():
+        bits[slot * size:(slot + 1) * size] = np.frombuffer(zlib.decompress(block), np.uint8)
+    return bits
+
+
+class _Packed:
+    """Compressed blocks that unpickle as the array of their bits."""
+
+    def __init__(self, blocks: dict[int, bytes]):
+        self.blocks = blocks
+
+    def __reduce__(self):
+        return _unpacked, (self.blocks,)
 
 
 def repeated_cells(df: DataFrame, keys: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]) -> Broadcast:
@@ -68,11 +89,8 @@ def repeated_cells(df: DataFrame, keys: Callable[[Iterator[pa.RecordBatch]], Ite
     """
     parts = df.mapInArrow(lambda batches: partial_sketch(keys(batches)), CELLS)
     merged = parts.repartition(MERGE_TASKS, "slot").mapInArrow(_merge, "slot int, bits binary")
-    bits = np.zeros((ROWS << CELL_BITS) // 8, np.uint8)
-    size = (1 << BLOCK_BITS) // 8
-    for slot, block in merged.collect():
-        bits[slot * size:(slot + 1) * size] = np.frombuffer(block, np.uint8)
-    return df.sparkSession.sparkContext.broadcast(bits)
+    blocks = {slot: bytes(block) for slot, block in merged.collect()}
+    return df.sparkSession.sparkContext.broadcast(_Packed(blocks))
 
 
 def maybe_repeated(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
