@@ -18,15 +18,21 @@ _READ_NULL = "\u0000"
 
 
 def load_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
-                   strict: bool = True) -> DataFrame:
+                   strict: bool = True, quoted: bool = True) -> DataFrame:
     """Read headerless delimited text against ``schema`` (bound by position).
 
+    Without ``quoted``, quotation marks are ordinary characters and an empty
+    field is NULL.
+
     With ``strict``, a row with a wrong field count or an unparsable value
     fails the read.  Strictness is only guaranteed when every column is
     read, so store the full rows before projecting them.
     """
     reader = spark.read.options(**_TEXT_OPTIONS).option("sep", sep)
-    reader = reader.option("nullValue", _READ_NULL).option("emptyValue", "")
+    if quoted:
+        reader = reader.option("nullValue", _READ_NULL).option("emptyValue", "")
+    else:
+        reader = reader.option("quote", "").option("nullValue", "")
     reader = reader.option("mode", "FAILFAST" if strict else "PERMISSIVE")
     return reader.schema(schema).csv(path)
 
