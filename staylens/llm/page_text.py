@@ -2,7 +2,8 @@
 
 An element's role settles what it can: text inside ``article`` or ``main`` is
 content, and menus, footers, forms, adverts, comments and the like are not, by
-element name, ``role`` or a word of their class or id.
+element name, ``role`` or a word of their class or id.  An article inside a form or a
+layout wrapper is still content; one inside a menu, footer, aside or comments is not.
 
 What is left has no role.  There the pages of a host are merged into a style
 tree: a node for each element path, with the presentations (child elements) and
@@ -42,6 +43,13 @@ CLUTTER_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "b
                  "comments", "consent", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar",
                  "navigation", "newsletter", "notice", "notices", "popup", "promo", "related", "share", "sharing",
                  "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+#: Regions that hold no main text, not even in an ``article``: teasers and single comments are often articles.
+REGIONS = {"aside", "footer", "nav", "noscript", "template"}
+REGION_ROLES = {"complementary", "contentinfo", "navigation"}
+REGION_NAMES = {"footer", "nav", "navigation", "sidebar"}
+REGION_WORDS = {"comment", "comments", "disqus", "related"}
+#: Class names that begin so tell what else the page has, as ``has-sidebar`` does.
+ABOUT_OTHERS = {"has", "no", "with", "without"}
 #: Headers of a site are clutter; those inside an article belong to it.
 HEADERS = {"header", "masthead"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -56,10 +64,10 @@ WORDS = regex.compile(r"[a-z]+")
 
 
 class _Element:
-    __slots__ = ("tag", "path", "clutter", "content", "children", "texts")
+    __slots__ = ("tag", "path", "clutter", "region", "content", "children", "texts")
 
-    def __init__(self, tag: str, path: str, clutter: bool, content: bool):
-        self.tag, self.path, self.clutter, self.content = tag, path, clutter, content
+    def __init__(self, tag: str, path: str, clutter: bool, region: bool, content: bool):
+        self.tag, self.path, self.clutter, self.region, self.content = tag, path, clutter, region, content
         self.children: list[str] = []
         self.texts: list[str] = []
 
@@ -69,7 +77,7 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", "", False, False)]
+        self.open = [_Element("", "", False, False, False)]
         self.blocks: list[tuple[str, str | None]] = []  # (text, path, or None for known content)
         self.nodes: list[tuple[str, str, str]] = []  # (path, presentation, content)
         self.run: list[str] = []
@@ -96,13 +104,22 @@ class _Page(HTMLParser):
                 self.run.append(" ")
             return
         above, found = self.open[-1], dict(attrs)
-        names = WORDS.findall(f"{found.get('class') or ''} {found.get('id') or ''}".lower())
+        classes = f"{found.get('class') or ''} {found.get('id') or ''}".lower().split()
+        names = [w for c in classes for w in WORDS.findall(c)]
+        own = {w for c in classes if (words := WORDS.findall(c)) and words[0] not in ABOUT_OTHERS for w in words}
+        role = (found.get("role") or "").lower()
+        if tag in {"body", "html"}:
+            own, classes = set(), []
+        elif tag in CONTENT:  # an article's classes often name its topics, so only whole names count
+            own = set(classes)
         content = tag in CONTENT or above.content
-        clutter = above.clutter or tag in CLUTTER or (found.get("role") or "").lower() in CLUTTER_ROLES \
-            or (tag not in CONTENT | {"body", "html"} and not CLUTTER_WORDS.isdisjoint(names)) \
-            or (not content and (tag == "header" or not HEADERS.isdisjoint(names)) and tag not in {"body", "html"})
+        region = above.region or tag in REGIONS or role in REGION_ROLES \
+            or not REGION_NAMES.isdisjoint(classes) or not REGION_WORDS.isdisjoint(own)
+        clutter = region or (above.clutter and tag not in CONTENT) or tag in CLUTTER or role in CLUTTER_ROLES \
+            or (tag not in CONTENT and not CLUTTER_WORDS.isdisjoint(own)) \
+            or (not content and (tag == "header" or not HEADERS.isdisjoint(own)))
         above.children.append(tag)
-        self.open.append(_Element(tag, f"{above.path}/{'.'.join([tag, *names])}", clutter, content))
+        self.open.append(_Element(tag, f"{above.path}/{'.'.join([tag, *names])}", clutter, region, content))
 
     def close(self, tags: set[str], fence: set[str]) -> None:
         """End the innermost open element of ``tags`` unless one of ``fence`` stands between."""

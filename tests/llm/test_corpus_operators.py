@@ -257,3 +257,14 @@ def test_main_text(spark):
     got = {r.id: r.text for r in page_text.extract_main_text(spark.createDataFrame(
         rows, "page_id int, url string, html string")).collect()}
     assert got == {i: f"Story {i} & more\nof it" for i in range(40)} | {50: "Té\na b c", 51: "", 52: "", 53: "alone"}
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<form id='page'><div>Log in</div><article><p>Story</article></form>", "Story"),
+    ("<div class='layout has-sidebar'><article><p>Story</article><div class='sidebar'><article>Teaser</article></div></div>", "Story"),
+    ("<div class='sidebar-layout'><main><p>Story</main></div>", "Story"),
+    ("<article><p>Story<div id='comments'><article>Nice</article></div><article class='comment'>Yes</article></article><aside><article>Teaser</article></aside>", "Story"),
+])
+def test_articles_in_wrappers(spark, page, text):
+    pages = spark.createDataFrame([(1, "http://a.example/", page)], "page_id int, url string, html string")
+    assert page_text.extract_main_text(pages).first().text == text
