@@ -103,13 +103,14 @@ def _neighbourhoods(size: int, shared, repeats: bool):
             rank = np.asarray(pa.compute.rank(ids, tiebreaker="dense")).astype(np.int64)
             whole = np.ascontiguousarray(np.concatenate(
                 [near, lead[:, None].astype("<u4").view(np.uint8), tail[:, None].astype("<u4").view(np.uint8)], axis=1))
-            order = np.lexsort((place, rank))
+            digest = batch.column("digest").to_numpy()[row]
+            order = np.lexsort((place, digest, rank))
+            same = np.ones(len(order) - 1, bool)
+            for c in (rank, digest, place):
+                same &= c[order][1:] == c[order][:-1]
+            order = order[np.r_[True, ~same]]  # repeated rows of one document
             _, first = np.unique(whole[order].view(f"V{whole.shape[1]}").ravel(), return_index=True)
-            keep = np.zeros(len(row), bool)
-            keep[order[first]] = True
-            if repeats:
-                keep = ~keep
-            keep = np.flatnonzero(keep)
+            keep = np.sort(np.delete(order, first) if repeats else order[first])
             picked = {"id": ids.take(pa.array(keep)), "digest": batch.column("digest").take(pa.array(row[keep]))}
             if repeats:
                 least, most = _reach(size, lead[keep], tail[keep])

@@ -89,6 +89,14 @@ def test_byte_strings(docs, rows, none):
     assert byte_strings.remove_repeated_strings(none).count() == 0
 
 
+@pytest.mark.parametrize("parts", [1, 2])
+def test_repeated_rows_keep_their_bytes(spark, parts):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string").repartition(parts)
+    got = sorted((r.id, bytes(r.kept)) for r in byte_strings.remove_repeated_strings(rows).collect())
+    assert got == [(1, text.encode()), (1, text.encode()), (2, b"")]
+
+
 def test_blind_trie_sorts():
     rng = random.Random(3)
     texts = [bytes(rng.choices(b"\0ab", k=9)) for _ in range(500)]
