@@ -14,6 +14,9 @@ document with a smaller id, or before in the same one) is removed.
    eight-byte characters orders them to a shallow depth, and blind tries order
    the groups that are still equal there.  Common prefixes of sorted
    neighbours then tell exactly which strings are equal.
+4. *Crowded places.*  Where very many places share a fingerprint, as around a
+   common line, sorting them together would not fit one task.  Their strings
+   are grouped one by one instead, by a fingerprint of 128 bits of the whole string.
 
 Defined results: a null text is empty; a row without an id is returned unchanged
 and removes nothing; rows that share id and text don't remove each other's bytes.
@@ -25,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm import sketch
@@ -34,8 +37,10 @@ from staylens.llm.text import ROWS, byte_grams, compressed, decompressed, groups
 STRING_BYTES = 100
 #: Depth, in bytes, to which the quicksort orders before the tries take over.
 SHALLOW = 24
-#: Neighbourhoods that are sorted together, unless one group is larger.
+#: Neighbourhoods that are sorted together.
 SORTED_TOGETHER = 100_000
+#: Places with one fingerprint above which their strings are grouped one by one.
+CROWDED = 20_000
 
 
 def _inner(size: int) -> int:
@@ -43,7 +48,8 @@ def _inner(size: int) -> int:
 
 
 def _places(column, size: int) -> Iterator[tuple]:
-    """(first row, bytes, offsets, places, fingerprints) of the places that stand for strings."""
+    """(first row, bytes, offsets, lowest, places, fingerprints) of the places that stand for
+    strings; ``lowest`` has the smallest inner fingerprint of the string at each byte."""
     inner = _inner(size)
     span = size - inner + 1
     for row, data, offsets in groups(column):
@@ -56,7 +62,7 @@ def _places(column, size: int) -> Iterator[tuple]:
         around = np.concatenate([np.zeros(span - 1, np.uint64), lowest, np.zeros(span - 1, np.uint64)])
         highest = ~window_minima(~around, span)
         places = np.flatnonzero((highest == grams) & (highest != 0))
-        yield row, data, offsets, places, grams[places]
+        yield row, data, offsets, lowest, places, grams[places]
 
 
 def _fingerprints(size: int):
@@ -76,7 +82,69 @@ def _reach(size: int, lead: np.ndarray, tail: np.ndarray) -> tuple[np.ndarray, n
     return np.maximum(0, size - tail), np.minimum(size - _inner(size), lead)
 
 
-def _neighbourhoods(size: int, shared, repeats: bool):
+def _counted(size: int, shared):
+    """How many places of each group of texts have a fingerprint that may be repeated."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for *_, anchors in _places(batch.column("text"), size):
+                found, n = np.unique(anchors[sketch.maybe_repeated(shared.value, anchors)], return_counts=True)
+                yield pa.record_batch({"anchor": found.view(np.int64), "n": n})
+    return rows
+
+
+STRINGS = "id {kind}, digest int, start bigint, high bigint, low bigint"
+
+
+def _strings(size: int, crowded, repeats: bool):
+    """The strings at crowded places, each once for a group of texts, or with ``repeats``
+    the spans of those that an earlier text of the group has."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rank = np.asarray(pa.compute.rank(batch.column("id"), tiebreaker="dense")).astype(np.int64)
+            digests = batch.column("digest").to_numpy()
+            for row, data, offsets, lowest, places, anchors in _places(batch.column("text"), size):
+                own = np.isin(anchors, crowded.value)
+                if not own.any():
+                    continue
+                at = places[own][:, None] - np.arange(size - _inner(size) + 1)
+                inside = (at >= 0) & (at < len(lowest))
+                at = np.unique(at[inside & (lowest[np.clip(at, 0, len(lowest) - 1)] == anchors[own][:, None])])
+                text = np.searchsorted(offsets, at, side="right") - 1
+                start, text = at - offsets[text], text + row
+                high, low = (byte_grams(data, size, kind)[at].view(np.int64) for kind in (0, 1))
+                order = np.lexsort((start, digests[text], rank[text], low, high))
+                string = np.r_[True, (high[order][1:] != high[order][:-1]) | (low[order][1:] != low[order][:-1])]
+                first = order[string][np.cumsum(string) - 1]
+                again = (rank[text][order] != rank[text][first]) | (digests[text][order] != digests[text][first]) \
+                    | (start[order] != start[first])
+                if not repeats:
+                    keep = order[string]
+                    picked = batch.select(["id", "digest"]).take(pa.array(text[keep]))
+                    yield pa.record_batch({"id": picked.column("id"), "digest": picked.column("digest"),
+                                           "start": start[keep], "high": high[keep], "low": low[keep]})
+                    continue
+                keep = np.sort(order[again])
+                if not len(keep):
+                    continue
+                # Strings that touch make one span.
+                edge = np.r_[True, (text[keep][1:] != text[keep][:-1]) | (np.diff(start[keep]) > size), True]
+                begin, end = keep[edge[:-1]], keep[edge[1:]]
+                picked = batch.select(["id", "digest"]).take(pa.array(text[begin]))
+                yield pa.record_batch({"id": picked.column("id"), "digest": picked.column("digest"),
+                                       "start": start[begin], "stop": start[end] + size})
+    return rows
+
+
+def _repeated_at_crowded(texts: DataFrame, size: int, crowded, kind: str) -> DataFrame:
+    """Spans of the strings at crowded places that start earlier in the corpus."""
+    known = texts.mapInArrow(_strings(size, crowded, True), SPANS.format(kind=kind))
+    sent = texts.mapInArrow(_strings(size, crowded, False), STRINGS.format(kind=kind))
+    place = F.rank().over(Window.partitionBy("high", "low").orderBy("id", "digest", "start"))
+    return known.unionByName(sent.withColumn("place", place).where("place > 1")
+                             .select("id", "digest", "start", (F.col("start") + size).alias("stop")))
+
+
+def _neighbourhoods(size: int, shared, crowded, repeats: bool):
     """The neighbourhoods to compare, or with ``repeats`` the spans of those that an
     earlier text of the same batch has in full."""
     left = size - _inner(size)
@@ -84,8 +152,8 @@ def _neighbourhoods(size: int, shared, repeats: bool):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for row, data, offsets, places, anchors in _places(batch.column("text"), size):
-                keep = sketch.maybe_repeated(shared.value, anchors)
+            for row, data, offsets, _, places, anchors in _places(batch.column("text"), size):
+                keep = sketch.maybe_repeated(shared.value, anchors) & ~np.isin(anchors, crowded.value)
                 places, anchors = places[keep], anchors[keep]
                 text = np.searchsorted(offsets, places, side="right") - 1
                 lead = np.minimum(left, places - offsets[text])
@@ -295,10 +363,17 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     kind = own.schema["id"].dataType.simpleString()
     texts = own.where("id is not null and text is not null")
     shared = sketch.repeated_cells(texts, _fingerprints(size))
-    known = texts.mapInArrow(_neighbourhoods(size, shared, True), SPANS.format(kind=kind))
-    near = texts.mapInArrow(_neighbourhoods(size, shared, False), NEAR.format(kind=kind))
+    # At most one fingerprint for every CROWDED places comes back.
+    counts = texts.mapInArrow(_counted(size, shared), "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n"))
+    most = np.array([r.anchor for r in counts.where(F.col("n") > CROWDED).select("anchor").collect()], np.int64)
+    crowded = docs.sparkSession.sparkContext.broadcast(most.view(np.uint64))
+    known = texts.mapInArrow(_neighbourhoods(size, shared, crowded, True), SPANS.format(kind=kind))
+    near = texts.mapInArrow(_neighbourhoods(size, shared, crowded, False), NEAR.format(kind=kind))
     found = near.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compared(size), SPANS.format(kind=kind))
-    spans = known.unionByName(found).groupBy("id", "digest").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    found = known.unionByName(found)
+    if len(most):
+        found = found.unionByName(_repeated_at_crowded(texts, size, crowded, kind))
+    spans = found.groupBy("id", "digest").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     packed = own.mapInArrow(compressed, f"id {kind}, digest int, text binary, size bigint")
     return packed.join(spans, ["id", "digest"], "left").select("id", "text", "size", "spans").mapInArrow(
         _kept, f"id {kind}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")

@@ -153,6 +153,6 @@ def decompressed(text: bytes | None, size: int | None) -> bytes:
     return pa.decompress(text, size, _CODEC, asbytes=True) if size else b""
 
 
-def byte_grams(data: np.ndarray, n: int) -> np.ndarray:
+def byte_grams(data: np.ndarray, n: int, kind: int = 0) -> np.ndarray:
     """A 64-bit fingerprint of the ``n`` bytes that start at each byte."""
-    return gram_hashes(_CODES[0][data], n)
+    return gram_hashes(_CODES[kind][data], n, kind)

@@ -74,7 +74,19 @@ def test_passages(docs, rows, none):
     assert substrings.remove_repeated_passages(none).count() == 0
 
 
-def test_byte_strings(docs, rows, none):
+@pytest.mark.parametrize("most", [20_000, 3])
+def test_byte_strings(docs, rows, none, monkeypatch, most):
+    """Also with groups of at most three neighbourhoods in a task."""
+    monkeypatch.setattr(byte_strings, "CROWDED", most)
+    compared = byte_strings._compared
+
+    def limited(size):
+        def checked(batches):
+            for batch in batches:
+                assert max(Counter(batch.column("anchor").to_pylist()).values(), default=0) <= most
+                yield batch
+        return lambda batches: compared(size)(checked(batches))
+    monkeypatch.setattr(byte_strings, "_compared", limited)
     got = {r.id: r for r in byte_strings.remove_repeated_strings(docs).collect()}
     seen = set()
     for i, text in sorted((r[0], (r[1] or "").encode()) for r in rows):
