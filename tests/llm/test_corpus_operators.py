@@ -288,3 +288,17 @@ def test_main_text(spark):
 def test_articles_in_wrappers(spark, page, text):
     pages = spark.createDataFrame([(1, "http://a.example/", page)], "page_id int, url string, html string")
     assert page_text.extract_main_text(pages).first().text == text
+
+
+def test_roles_are_only_a_prior(spark):
+    """A story outside the article stays, a notice of the site inside it goes, and a form
+    around nearly all text keeps it."""
+    teaser = "<body><nav>Menu {0}</nav><div class='story'><p>Story {0}, long enough to read</div><article>Teaser {0}</article>"
+    notice = "<body><article><div class='legal'>All rights reserved</div><p>Story {0}</article>"
+    form = "<body><form><div class='top'>Log in</div><div class='text'><p>Story {0} is much longer than what is around</div></form>"
+    want = {"a": "Story {0}, long enough to read\nTeaser {0}", "b": "Story {0}",
+            "c": "Story {0} is much longer than what is around"}
+    rows = [(f"{site}{i}", f"http://{site}.example/{i}", page.format(i))
+            for site, page in zip("abc", (teaser, notice, form)) for i in range(40)]
+    got = page_text.extract_main_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()
+    assert {r.id: r.text for r in got} == {f"{site}{i}": text.format(i) for site, text in want.items() for i in range(40)}
