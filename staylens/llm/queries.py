@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import (archives, byte_strings, decontamination, near_duplicates, packing,
-                          page_text, quality_rules,
+from staylens.llm import (archives, byte_strings, collocations, decontamination, exact_copies,
+                          near_duplicates, packing, page_text, quality_rules,
                           site_quality, substrings, tokens)
 from staylens.session import run_folder
 
@@ -88,3 +88,14 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of each page."""
     found = page_text.extract_main_text(_table(spark, data_dir, "pages"))
     return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def exact_copies_of_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document each one is a copy of, white space aside; the first of a group stays."""
+    found = exact_copies.exact_copies(spark, f"{data_dir}/documents.parquet")
+    return found.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep company most, of those seen 100 times."""
+    return collocations.collocations(_table(spark, data_dir, "documents"), least=100, top=2000)
