@@ -36,7 +36,10 @@ STATE_SETTINGS = {
     # One bound for all state partitions of an executor.
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # Otherwise each state partition sets aside several MB of disk.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def normalised(text: Column) -> Column:
@@ -65,7 +68,7 @@ def remember(spark: SparkSession, path: str, folder: str, id_col: str = "doc_id"
     Returns the state: ``digest``, ``first`` (its ``id`` and ``place``) and ``size``.
     """
     session = spark.newSession()  # the state settings stay out of the caller's session
-    for key, value in STATE_SETTINGS.items():
+    for key, value in (STATE_SETTINGS | {PARTITIONS: spark.conf.get(PARTITIONS)}).items():
         session.conf.set(key, value)
     # A stream accepts a single file only as a pattern.
     arrivals = session.readStream.schema(spark.read.parquet(path).schema) \
