@@ -34,6 +34,8 @@ from staylens.session import run_folder
 LONGEST = 5
 #: Text bytes in a shard; its words are numbered with 21 bits.
 SHARD_BYTES = 4_000_000
+#: Text bytes whose words are found and hashed at a time.
+HASHED_BYTES = 400_000
 #: Buckets in which frequent words are numbered.
 BUCKETS = 1024
 
@@ -54,31 +56,38 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), np.int32)
 
 
-def _slices(data: np.ndarray) -> Iterator[np.ndarray]:
-    """Parts of about ``SHARD_BYTES`` that end with a break."""
+def _slices(data: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Parts of about ``size`` bytes that end with a break."""
     ends = np.flatnonzero(BREAK[data]) + 1
     start = 0
     while start < len(data):
-        at = min(max(np.searchsorted(ends, start + SHARD_BYTES), np.searchsorted(ends, start, "right") + 1), len(ends)) - 1
+        at = min(max(np.searchsorted(ends, start + size), np.searchsorted(ends, start, "right") + 1), len(ends)) - 1
         yield data[start:ends[at]]
         start = int(ends[at])
 
 
 def numbered_words(data: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
     """(words, counts, text): the distinct words, the most frequent first, and the text
-    as their numbers from 1, with a 0 after each piece."""
-    starts, ends, _ = words(PLAIN[data], np.array([0, len(data)]))
-    if not len(starts):
-        return [], np.zeros(0, np.int64), np.zeros(0, np.int32)
-    _, first, number, counts = np.unique(span_hashes(PLAIN[data], starts, ends), return_index=True, return_inverse=True, return_counts=True)
+    as their numbers from 1, with a 0 between pieces and at the end."""
+    hashes, spans, pieces = [], [], []
+    at = piece = 0
+    for part in _slices(data, HASHED_BYTES):
+        plain = PLAIN[part]
+        starts, ends, _ = words(plain, np.array([0, len(part)]))
+        hashes.append(span_hashes(plain, starts, ends))
+        spans.append(np.stack([starts, ends]) + at)
+        breaks = np.cumsum(BREAK[part], dtype=np.int32)
+        pieces.append(breaks[starts] + piece)
+        at, piece = at + len(part), piece + int(breaks[-1])
+    _, first, number, counts = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True, return_counts=True)
     order = np.argsort(-counts, kind="stable")
     rank = np.empty(len(order), np.int32)
     rank[order] = np.arange(1, len(order) + 1)
-    piece = np.cumsum(BREAK[data])[starts]
-    text = np.zeros(len(starts) + 1 + np.count_nonzero(np.diff(piece)), np.int32)
-    text[np.arange(len(starts)) + np.cumsum(np.diff(piece, prepend=piece[0]) > 0)] = rank[number]
+    gaps = np.cumsum(np.diff(np.concatenate(pieces), prepend=0) > 0)  # before each word
+    text = np.zeros(len(number) + 1 + (gaps[-1] if len(gaps) else 0), np.int32)
+    text[np.arange(len(number)) + gaps] = rank[number]
     flat = PLAIN[data].tobytes()
-    return [flat[starts[i]:ends[i]].decode() for i in first[order]], counts[order], text
+    return [flat[s:e].decode() for s, e in np.concatenate(spans, axis=1)[:, first[order]].T.tolist()], counts[order], text
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +95,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs = np.array(batch.column("lang").to_pylist(), object)
         for lang in sorted(set(langs)):
             texts = batch.column("text").filter(pa.array(langs == lang)).drop_null().to_pylist()
-            for part in _slices(np.frombuffer("".join(t + "\n" for t in texts).encode(), np.uint8)):
+            for part in _slices(np.frombuffer("".join(t + "\n" for t in texts).encode(), np.uint8), SHARD_BYTES):
                 known, counts, text = numbered_words(part)
                 if known:
                     yield pa.RecordBatch.from_pylist([{"lang": lang, "words": known, "counts": counts.tolist(), "text": packed(text)}],

@@ -102,10 +102,9 @@ def test_phrases_of_nothing(spark):
     assert collocations.collocations(odd, least=1).count() == 0
 
 
-def test_shards_end_with_a_piece(monkeypatch):
-    monkeypatch.setattr(collocations, "SHARD_BYTES", 10)
+def test_shards_end_with_a_piece():
     text = "a b c.\nddddddddddddddddddddddd e, f\ng\n".encode()
-    parts = [bytes(p) for p in collocations._slices(np.frombuffer(text, np.uint8))]
+    parts = [bytes(p) for p in collocations._slices(np.frombuffer(text, np.uint8), 10)]
     assert b"".join(parts) == text and len(parts) > 2
     assert all(collocations.BREAK[p[-1]] for p in parts)
 
@@ -126,6 +125,15 @@ def _vectors():
     return [(*r, "x", 1) for r in rows]
 
 
+def test_words_are_numbered_alike_in_parts(monkeypatch):
+    text = np.frombuffer("b a\n\n. b\nc b, a\n".encode(), np.uint8)
+    for size in (1, 400):
+        monkeypatch.setattr(collocations, "HASHED_BYTES", size)
+        known, counts, numbers = collocations.numbered_words(text)
+        assert dict(zip(known, counts.tolist())) == {"a": 2, "b": 3, "c": 1}
+        assert [known[i - 1] if i else "" for i in numbers] == ["b", "a", "", "b", "", "c", "b", "", "a", ""]
+
+
 def test_hard_negatives(spark, monkeypatch):
     monkeypatch.setattr(hard_negatives, "ANCHORS", 30)
     rows = _vectors()
