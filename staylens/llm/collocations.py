@@ -36,8 +36,8 @@ LONGEST = 5
 SHARD_BYTES = 4_000_000
 #: Text bytes whose words are found and hashed at a time.
 HASHED_BYTES = 400_000
-#: Buckets in which frequent words are numbered.
-BUCKETS = 1024
+#: Buckets in which frequent words are numbered side by side, 131,072 at most in each.
+BUCKETS = 16_384
 
 BREAK = np.zeros(256, dtype=bool)
 BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -257,14 +257,15 @@ def _sums(least: int):
     return rows
 
 
-def _numbered(vocabulary: DataFrame) -> DataFrame:
-    """The words with numbers from 1 without gaps, counted in buckets side by side."""
-    rows = vocabulary.withColumn("_b", F.pmod(F.xxhash64("lang", "word"), F.lit(BUCKETS)))
-    sizes = rows.groupBy("_b").agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    number = F.row_number().over(Window.partitionBy("_b").orderBy("lang", "word")) + F.col("_before")
-    return rows.join(F.broadcast(offsets), "_b").select("lang", "word", "n", number.cast("int").alias("number"))
+def _frequent(entries: DataFrame, least: int) -> DataFrame:
+    """The entries of frequent words, with the word's count ``n`` and its ``number``.
+
+    No word has more than one entry in a shard, so no group of the windows is large.
+    """
+    bucket = F.pmod(F.xxhash64("lang", "word"), F.lit(BUCKETS))
+    rows = entries.withColumn("bucket", bucket).withColumn("n", F.sum("n").over(Window.partitionBy("bucket", "lang", "word")))
+    rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("lang", "word"))
+    return rows.where(F.col("n") >= least).withColumn("number", (rank * BUCKETS + F.col("bucket")).cast("int")).drop("bucket")
 
 
 def frequent_phrases(docs: DataFrame, least: int, text_col: str = "text", lang_col: str = "lang") -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -287,11 +288,8 @@ def frequent_phrases(docs: DataFrame, least: int, text_col: str = "text", lang_c
     parts = max(1, shards.count())
     entries = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w")) \
         .select("shard", "lang", "place", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    vocabulary = stored(entries.groupBy("lang", "word").agg(F.sum("n").alias("n")), "vocabulary")
-    frequent = stored(_numbered(vocabulary.where(F.col("n") >= least)), "words")
-
-    known = entries.drop("n").join(frequent, ["lang", "word"]).groupBy("shard").agg(
-        F.collect_list(F.struct("place", "number")).alias("known"))
+    ranked = stored(_frequent(entries, least), "words")
+    known = ranked.groupBy("shard").agg(F.collect_list(F.struct("place", "number")).alias("known"))
     pairs = stored(shards.select("shard", "text").join(known, "shard").mapInArrow(_pairs(parts), DEALT), "pairs")
 
     def summed(counts: DataFrame, name: str) -> DataFrame:
@@ -302,7 +300,9 @@ def frequent_phrases(docs: DataFrame, least: int, text_col: str = "text", lang_c
     longer = pairs.where("part = -1").select("shard", "part", "data").unionByName(returned) \
         .groupBy("shard").applyInArrow(_longer(parts), DEALT)
     found = short.unionByName(summed(longer, "long")).where("phrase is not null").select("phrase", "a")
-    return found, frequent, vocabulary.groupBy("lang").agg(F.sum("n").alias("n"))
+    total = F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y)
+    return (found, stored(ranked.select("number", "lang", "word", "n").distinct(), "vocabulary"),
+            shards.groupBy("lang").agg(F.sum(total).alias("n")))
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
