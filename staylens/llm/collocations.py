@@ -33,7 +33,7 @@ from staylens.session import run_folder
 
 LONGEST = 5
 #: Text bytes in a shard; its words are numbered with 21 bits.
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 6_000_000
 #: Text bytes whose words are found and hashed at a time.
 HASHED_BYTES = 400_000
 #: Buckets in which frequent words are numbered side by side, 131,072 at most in each.
