@@ -8,20 +8,25 @@ the gap, overlapping stays count and two stays on one day are each other's
 prior stays; the *completed* variant adds ``gap >= 0``.  Any stay can be a
 prior stay.
 
-The pairs come from the bucketed interval join, partitioned by (patient,
-index-day bucket).  Every index stay lives in exactly one bucket, so the
-per-index aggregates and the per-day window below run inside the join's
-partitions without another shuffle.
+:func:`prior_stays` lists the pairs.  The history measures never form them:
+
+- :func:`prior_frequency` adds each stay's values on its admission day, takes them
+  away 30 days after its discharge, and reads the running sums at each index stay.
+- :func:`prior_recency` first finds, for each day of a patient, the two best groups of
+  equal prior stays, and then measures only the groups that some index stay needs.
+
+Both merge what one patient has on one day before anything else, so a patient link
+that a large part of all records shares costs no more than its days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.operators.cohort import index_eligible
 from staylens.operators.intervals import BUCKET, interval_join
-from staylens.operators.measures import MEASURE_NAMES, PRIOR_INPUTS, history_measures
+from staylens.operators.measures import MEASURE_NAMES, PLAIN_SUMS, PRIOR_INPUTS, measure_values
 from staylens.operators.stays import DAY, KEY, PATIENT, distinct_stays
 
 MAX_GAP = 30
@@ -32,78 +37,84 @@ RECENCY_DESCRIPTORS = ["pir_ncs_day_disch", "pir_pv_day", "pir_curr_drg", "pir_p
                        "pir_target"]
 
 
-def _index_side(stays: DataFrame, extra: list[str]) -> DataFrame:
-    return stays.where(index_eligible()).select(
-        F.col(KEY).alias("i_key"), F.col(PATIENT).alias("i_link"),
-        F.col(DAY).alias("i_day"), *[F.col(c).alias(f"i_{c}") for c in extra])
-
-
-def _prior_side(stays: DataFrame, min_gap: int | None, max_gap: int,
-                extra: list[str]) -> DataFrame:
-    day = F.col(DAY).cast("long")
-    discharge = day + F.col("los").cast("long")
-    lo = day if min_gap is None else F.greatest(day, discharge + min_gap)
-    return stays.select(
-        F.col(KEY).alias("p_key"), F.col(PATIENT).alias("p_link"),
-        F.col(DAY).alias("p_day"), F.col("los").alias("p_los"),
-        lo.alias("p_lo"), (discharge + max_gap).alias("p_hi"),
-        *[F.col(c).alias(f"p_{c}") for c in extra if c != "los"])
-
-
-def _pairs(index: DataFrame, prior: DataFrame) -> DataFrame:
-    joined = interval_join(prior, index, interval_entity="p_link", lo="p_lo", hi="p_hi",
-                           point_entity="i_link", point="i_day")
-    gap = (F.col("i_day").cast("long") - F.col("p_day").cast("long")
-           - F.col("p_los").cast("long"))
-    return joined.where(F.col("i_key") != F.col("p_key")).withColumn("gap", gap)
-
-
 def prior_pairs(stays: DataFrame, min_gap: int | None = None,
                 max_gap: int = MAX_GAP) -> DataFrame:
     """(``key_nrd``, ``prior_key_nrd``, ``gap``) over distinct stays.
 
     ``min_gap=None`` gives all prior stays; ``min_gap=0`` the completed ones.
     """
-    pairs = _pairs(_index_side(stays, []), _prior_side(stays, min_gap, max_gap, []))
-    pairs = pairs.dropDuplicates(["i_link", BUCKET, "i_key", "p_key"])
-    return pairs.select(F.col("i_key").alias(KEY), F.col("p_key").alias("prior_key_nrd"),
-                        F.col("gap").cast("int").alias("gap"))
+    day = F.col(DAY).cast("long")
+    discharge = day + F.col("los").cast("long")
+    # From the first to the last index day that can follow a stay.
+    lo = day if min_gap is None else F.greatest(day, discharge + min_gap)
+    unique = distinct_stays(stays)
+    prior = unique.select(F.col(KEY).alias("p_key"), F.col(PATIENT).alias("p_link"),
+                          lo.alias("p_lo"), (discharge + max_gap).alias("p_hi"), discharge.alias("p_end"))
+    index = unique.where(index_eligible()).select(
+        F.col(KEY).alias("i_key"), F.col(PATIENT).alias("i_link"), day.alias("i_day"))
+    days = stays.agg(F.min(DAY), F.max(DAY)).first() if min_gap is None else None
+    pairs = interval_join(prior, index, interval_entity="p_link", lo="p_lo", hi="p_hi",
+                          point_entity="i_link", point="i_day", days=days and (days[0] or 0, days[1] or 0))
+    return pairs.where(F.col("i_key") != F.col("p_key")).select(
+        F.col("i_key").alias(KEY), F.col("p_key").alias("prior_key_nrd"),
+        (F.col("i_day") - F.col("p_end")).cast("int").alias("gap"))
 
 
 def prior_stays(stays: DataFrame) -> DataFrame:
     """Every prior stay of each eligible index stay, overlapping ones included."""
-    return prior_pairs(distinct_stays(stays), None)
+    return prior_pairs(stays, None)
 
 
 def prior_completed_stays(stays: DataFrame) -> DataFrame:
     """Prior stays discharged 0 to 30 days before the index admission."""
-    return prior_pairs(distinct_stays(stays), 0)
+    return prior_pairs(stays, 0)
 
 
-def with_msf(stays: DataFrame, msf_lookup: DataFrame) -> DataFrame:
-    """Add the medical/surgical flag ``msf`` of each stay's (version, DRG).
+def _with_flags(stays: DataFrame, msf_lookup: DataFrame) -> DataFrame:
+    """Add how often the lookup lists a stay's (version, DRG), at least once, and how
+    often as medical and as surgical.  A stay counts as often as its code is listed."""
+    lookup = msf_lookup.groupBy(F.col("drgver").alias("_lv"), F.col("drg").alias("_ld")).agg(
+        F.count("*").alias("_listed"), F.count_if(F.col("msf") == "M").alias("_medical"),
+        F.count_if(F.col("msf") == "P").alias("_surgical"))
+    joined = stays.join(lookup, (F.col("drgver") == F.col("_lv")) & (F.col("drg") == F.col("_ld")), "left")
+    return joined.drop("_lv", "_ld").fillna({"_listed": 1, "_medical": 0, "_surgical": 0})
 
-    A lookup key listed twice yields the stay twice, as a plain left join does.
-    """
-    lookup = msf_lookup.select(F.col("drgver").alias("_lv"), F.col("drg").alias("_ld"), "msf")
-    joined = stays.join(lookup, (F.col("drgver") == F.col("_lv")) & (F.col("drg") == F.col("_ld")),
-                        "left")
-    return joined.drop("_lv", "_ld")
+
+FLAGS = ["_listed", "_medical", "_surgical"]
+INPUTS = [c for c in PRIOR_INPUTS if c != "msf"] + FLAGS
+
+
+def _values(prefix: str = "") -> dict[str, str]:
+    """What a stay adds to each measure but the number of hospitals, as SQL."""
+    flags = {"visits": f"{prefix}_listed", "msf_m": f"{prefix}_medical", "msf_p": f"{prefix}_surgical"}
+    return {name: flags.get(name, f"({value}) * {prefix}_listed")
+            for name, value in measure_values(lambda c: "NULL" if c == "msf" else prefix + c).items()}
 
 
-def _measured(pairs: DataFrame, keys: list, prefix: str) -> DataFrame:
-    """The history measures by ``keys``.
+def _sums(sign: str = "1") -> dict[str, str]:
+    """Sums of all values, and of each plain sum's known values, for a set of stays."""
+    values = _values()
+    return ({name: f"sum({sign} * coalesce({v}, 0))" for name, v in values.items()}
+            | {f"_n_{name}": f"sum(if({values[name]} IS NULL, 0, {sign}))" for name in PLAIN_SUMS})
 
-    They are summed by hospital first, so that the number of hospitals is a
-    plain count and both steps stay hash aggregates in the join's partitions.
+
+SUMS = list(_sums())
+
+
+def _without_own(own: str) -> list[str]:
+    """The measures of a set of stays, less the stay itself where it is ``own``.
+
+    Columns named like a measure hold the set's sums, ``_n_`` before a name the number
+    of known values, ``hosp_nrd`` the hospitals and ``_here`` the stays at this one.
     """
-    measures = dict(history_measures(lambda c: F.col(f"p_{c}"), F.col("p_key")))
-    by_hospital = pairs.groupBy(*keys, F.col("p_hosp_nrd").alias("_hospital")).agg(
-        *[agg.alias(prefix + name) for name, agg in measures.items()])
-    names = by_hospital.columns[:len(keys)]
-    return by_hospital.groupBy(*names).agg(*[
-        (F.sum(prefix + name) if name in measures else F.count("_hospital")).alias(prefix + name)
-        for name in MEASURE_NAMES])
+    out = []
+    for name, value in _values("i_").items():
+        left = f"{name} - if({own}, coalesce({value}, 0), 0)"
+        if name in PLAIN_SUMS:
+            left = f"if(_n_{name} > if({own} AND {value} IS NOT NULL, 1, 0), {left}, NULL)"
+        out.append(f"{left} AS {name}")
+    alone = f"{own} AND i_hosp_nrd IS NOT NULL AND _here = i__listed"
+    return [*out, f"hosp_nrd - if({alone}, 1, 0) AS hosp_nrd"]
 
 
 def prior_frequency(labelled: DataFrame, msf_lookup: DataFrame) -> DataFrame:
@@ -113,11 +124,50 @@ def prior_frequency(labelled: DataFrame, msf_lookup: DataFrame) -> DataFrame:
     stay that has at least one prior stay: ``nrd_visitlink``, ``key_nrd`` and
     the ``pif_`` measures.
     """
-    prior = _prior_side(with_msf(labelled, msf_lookup), None, MAX_GAP, PRIOR_INPUTS)
-    pairs = _pairs(_index_side(labelled, []), prior)
-    out = _measured(pairs, ["i_link", BUCKET, "i_key"], FREQUENCY_PREFIX)
-    return out.select(F.col("i_link").alias(PATIENT), F.col("i_key").alias(KEY),
-                      *[c for c in out.columns if c.startswith(FREQUENCY_PREFIX)])
+    day = F.col(DAY).cast("long")
+    until = day + F.col("los").cast("long") + MAX_GAP + 1
+    stays = _with_flags(labelled, msf_lookup).where(F.col(PATIENT).isNotNull() & F.col(DAY).isNotNull()) \
+        .select(KEY, PATIENT, day.alias("at"), until.alias("until"), index_eligible().alias("index"), *INPUTS) \
+        .withColumn("counts", F.coalesce(F.col("until") > F.col("at"), F.lit(False)))
+
+    # Every admission day has a change, though an empty one, to be read by index stays.
+    sign = F.when(F.col("counts"), 1).otherwise(0)
+    changes = stays.withColumn("c", F.explode(F.array(
+        F.struct("at", sign.alias("sign")), F.struct(F.col("until").alias("at"), (-sign).alias("sign"))))) \
+        .where(F.col("c.sign").isin(0, 1) & (F.col("c.at") == F.col("at")) | (F.col("c.sign") == -1))
+    daily = changes.groupBy(PATIENT, F.col("hosp_nrd").alias("_hospital"), F.col("c.at").alias("at")).agg(
+        F.count_if(F.col("c.sign") == 0).alias("_uncounted"),
+        *[F.expr(f"{total} AS {name}") for name, total in _sums("c.sign").items()])
+
+    here = F.sum("visits").over(Window.partitionBy(PATIENT, "_hospital").orderBy("at"))
+    so_far = f"OVER (PARTITION BY {PATIENT} ORDER BY at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    running = daily.withColumn("_here", here).withColumn("hosp_nrd", F.expr(
+        "if(_hospital IS NULL, 0, int(_here > 0) - int(_here > visits))")).selectExpr(
+        f"{PATIENT} AS _link", "_hospital", "at AS _at", "_here", "_uncounted",
+        *[f"sum({c}) {so_far} AS {c}" for c in [*SUMS, "hosp_nrd"]])
+    # A sum of one visit is the index stay itself, unless that does not count.
+    running = running.where((F.col("visits") > 1) | (F.col("_uncounted") > 0) & (F.col("visits") > 0))
+
+    index = stays.where("index").selectExpr(PATIENT, KEY, "at", "counts", *[f"{c} AS i_{c}" for c in INPUTS])
+    found = index.join(running, (F.col(PATIENT) == F.col("_link")) & (F.col("at") == F.col("_at"))
+                       & F.col("i_hosp_nrd").eqNullSafe(F.col("_hospital")))
+    return found.selectExpr(PATIENT, KEY, *_without_own("counts")).where(F.col("visits") > 0) \
+        .selectExpr(PATIENT, KEY, *[f"{c} AS {FREQUENCY_PREFIX}{c}" for c in MEASURE_NAMES])
+
+
+GROUP = ["g_link", "g_day", "g_end", "g_drg"]
+
+
+def _group_sums(stays: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The sums of each wanted group of equal stays, on one row per hospital of it."""
+    members = stays.join(wanted, (F.col(PATIENT) == F.col("g_link")) & (F.col("i_day") == F.col("g_day"))
+                         & (F.col("i_end") == F.col("g_end")) & F.col("drg").eqNullSafe(F.col("g_drg")), "left_semi")
+    here = members.groupBy(F.col(PATIENT).alias("g_link"), F.col("i_day").alias("g_day"), F.col("i_end").alias("g_end"),
+                           F.col("drg").alias("g_drg"), F.col("hosp_nrd").alias("_hospital")).agg(
+        *[F.expr(f"{total} AS {name}") for name, total in _sums().items()])
+    group = f"OVER (PARTITION BY {', '.join(GROUP)})"
+    return here.selectExpr(*GROUP, "_hospital", "visits AS _here", f"count(_hospital) {group} AS hosp_nrd",
+                           *[f"sum({c}) {group} AS {c}" for c in SUMS])
 
 
 def prior_recency(labelled: DataFrame, msf_lookup: DataFrame,
@@ -132,25 +182,48 @@ def prior_recency(labelled: DataFrame, msf_lookup: DataFrame,
     the lowest prior DRG (NULL last).  Two index stays of one patient on one
     day therefore yield a single row unless ``per_stay`` is set.
     """
-    prior = _prior_side(with_msf(labelled, msf_lookup), 0, MAX_GAP, PRIOR_INPUTS + ["drg"])
-    index = _index_side(labelled, ["los", "drg", "target"])
-    pairs = _pairs(index, prior)
-    match = F.when(F.col("i_drg") == F.col("p_drg"), 1).otherwise(0)
-    groups = _measured(pairs, [
-        "i_link", BUCKET, "i_key", "i_day", "i_los", "p_day", "i_drg", "p_drg",
-        match.alias("pir_drg_match"), F.col("gap").alias("pir_days_between"),
-        F.col("i_target").alias("pir_target")], RECENCY_PREFIX)
-    part = ["i_link", BUCKET, "i_key"] if per_stay else ["i_link", BUCKET, "i_day"]
-    order = Window.partitionBy(*part).orderBy(
-        F.desc("p_day"), F.asc("i_key"), F.asc("pir_days_between"), F.asc_nulls_last("p_drg"))
-    ranked = groups.withColumn("pir_mostrecent_admit", F.row_number().over(order))
-    best = ranked.where(F.col("pir_mostrecent_admit") == 1)
-    measures = [c for c in groups.columns if c.startswith(RECENCY_PREFIX)
-                and c not in ("pir_drg_match", "pir_days_between", "pir_target")]
-    return best.select(
-        F.col("i_link").alias(PATIENT), F.col("i_key").alias(KEY),
-        F.col("i_day").alias("pir_ncs_day_disch"), F.col("p_day").alias("pir_pv_day"),
-        F.col("i_drg").alias("pir_curr_drg"), F.col("p_drg").alias("pir_prev_drg"),
-        "pir_drg_match", "pir_mostrecent_admit",
-        F.col("pir_days_between").cast("int").alias("pir_days_between"),
-        "pir_target", *measures)
+    day = F.col(DAY).cast("long")
+    stays = _with_flags(labelled, msf_lookup).where(F.col(PATIENT).isNotNull() & F.col(DAY).isNotNull()) \
+        .withColumns({"i_day": day, "i_end": day + F.col("los").cast("long")})
+
+    # Groups of equal stays, and of those that end on one day the first two: an index
+    # stay may be the only one of the first.
+    start = F.greatest("p_day", "p_end")
+    groups = stays.where("i_end is not null").groupBy(
+        F.col(PATIENT).alias("_link"), F.col("i_day").alias("p_day"), F.col("i_end").alias("p_end"), F.col("drg").alias("p_drg")) \
+        .agg(F.count("*").alias("members"), F.min("hosp_nrd").alias("hospital"))
+    best = Window.partitionBy("_link", "p_end", "start").orderBy(F.desc("p_day"), F.asc_nulls_last("p_drg"))
+    groups = groups.withColumn("start", start).withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= 2) \
+        .withColumn("last", F.col("p_end") + MAX_GAP)
+
+    index = stays.where(index_eligible())
+    days = index.select(F.col(PATIENT).alias("d_link"), F.col("i_day").alias("d_day")).distinct()
+    near = interval_join(groups, days, interval_entity="_link", lo="start", hi="last", point_entity="d_link", point="d_day")
+    # At most two groups for each of 31 days of discharge.
+    order = F.struct((-F.col("p_day")).alias("p_day"), (-F.col("p_end")).alias("p_end"), F.col("p_drg").isNull().alias("no_drg"),
+                     F.col("p_drg").alias("p_drg"), "members", "hospital")
+    near = near.groupBy("d_link", BUCKET, "d_day").agg(F.slice(F.sort_array(F.collect_list(order)), 1, 2).alias("near"))
+
+    def own(g: Column) -> Column:
+        return ((-g["p_day"] == F.col("i_day")) & F.coalesce(-g["p_end"] == F.col("i_end"), F.lit(False))
+                & g["p_drg"].eqNullSafe(F.col("drg")))
+
+    chosen = index.join(near, (F.col(PATIENT) == F.col("d_link")) & (F.col("i_day") == F.col("d_day"))) \
+        .withColumn("g", F.get(F.filter("near", lambda g: ~own(g) | (g["members"] > 1)), F.lit(0))).where("g is not null")
+    row = F.struct(F.col("g.p_day").alias("latest"), KEY, F.struct(
+        "i_day", "drg", "target", own(F.col("g")).alias("own"), (-F.col("g.p_day")).alias("g_day"), (-F.col("g.p_end")).alias("g_end"),
+        F.col("g.p_drg").alias("g_drg"), F.when(own(F.col("g")), F.col("hosp_nrd")).otherwise(F.col("g.hospital")).alias("hospital"),
+        *[F.expr(f"{c} AS i_{c}") for c in INPUTS]).alias("stay")).alias("row")
+    chosen = chosen.select(F.col(PATIENT).alias("g_link"), "i_day", row)
+    if not per_stay:
+        chosen = chosen.groupBy("g_link", "i_day").agg(F.min("row").alias("row"))
+    chosen = chosen.select("g_link", f"row.{KEY}", "row.stay.*")
+    sums = _group_sums(stays, chosen.select(*GROUP).distinct())
+    found = chosen.alias("c").join(sums.alias("s"), (F.col("c.g_link") == F.col("s.g_link")) & (F.col("c.g_day") == F.col("s.g_day"))
+                                   & (F.col("c.g_end") == F.col("s.g_end")) & F.col("c.g_drg").eqNullSafe(F.col("s.g_drg"))
+                                   & F.col("hospital").eqNullSafe(F.col("_hospital")))
+    measured = found.selectExpr(
+        f"c.g_link AS {PATIENT}", KEY, "int(i_day) AS pir_ncs_day_disch", "int(c.g_day) AS pir_pv_day",
+        "drg AS pir_curr_drg", "c.g_drg AS pir_prev_drg", "if(drg = c.g_drg, 1, 0) AS pir_drg_match",
+        "1 AS pir_mostrecent_admit", "int(i_day - c.g_end) AS pir_days_between", "target AS pir_target", *_without_own("own"))
+    return measured.selectExpr(PATIENT, KEY, *RECENCY_DESCRIPTORS, *[f"{c} AS {RECENCY_PREFIX}{c}" for c in MEASURE_NAMES])

@@ -9,7 +9,7 @@ day buckets and the join key is (patient, bucket): every task sees only the
 stays of one patient within a few weeks, and a hot patient is spread over
 many tasks.
 
-An interval is first clipped to the days that the points cover, so a freak
+Long intervals are first clipped to the days that the points cover, so a freak
 length of stay fills no more buckets than there are days in the data.
 """
 
@@ -31,14 +31,13 @@ def interval_join(intervals: DataFrame, points: DataFrame, *,
                   interval_entity: str, lo: str, hi: str,
                   point_entity: str, point: str,
                   width: int = BUCKET_DAYS,
-                  short: bool = False) -> DataFrame:
+                  days: tuple[int, int] | None = None) -> DataFrame:
     """Inner join of rows with ``lo <= point <= hi`` and equal, non-NULL entities.
 
     ``intervals`` and ``points`` must have disjoint column names.  The result
     holds the columns of both sides plus ``_bucket``, the bucket of the point,
     and is hash-partitioned by (``point_entity``, ``_bucket``).  Callers whose
-    intervals are short by construction pass ``short`` and save the look at the
-    range of days.
+    intervals can be long pass the range of ``days`` that the points cover.
     """
     ivals = intervals.where(
         F.col(interval_entity).isNotNull() & F.col(lo).isNotNull()
@@ -48,10 +47,8 @@ def interval_join(intervals: DataFrame, points: DataFrame, *,
 
     inside = (F.col(point) >= F.col(lo)) & (F.col(point) <= F.col(hi))
     first, last = F.col(lo), F.col(hi)
-    if not short:
-        days = pts.agg(F.min(point), F.max(point)).first()
-        first = F.greatest(first, F.lit(days[0]))
-        last = F.least(last, F.lit(days[1]))
+    if days:
+        first, last = F.greatest(first, F.lit(days[0])), F.least(last, F.lit(days[1]))
     bucketed = ivals.where(first <= last).withColumn(
         "_ibucket", F.explode(F.sequence(day_bucket(first, width), day_bucket(last, width))))
     return bucketed.join(

@@ -2,7 +2,7 @@
 
 The same measures describe all prior stays of the last 30 days (prefix
 ``pif_``) and the most recent prior stays (prefix ``pir_``).  Each measure is
-an aggregate over prior-stay columns; guarded sums add only valid values,
+a sum over prior-stay columns; guarded sums add only valid values,
 plain sums are NULL when every input is NULL, and category counts compare
 raw values, so sentinels fall in no category but the catch-all ones.
 """
@@ -11,9 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Columns of a prior stay that the measures read (besides its key).
 PRIOR_INPUTS = (
     ["aweekend", "elective", "hcup_ed", "hosp_nrd", "los", "i10_ndx", "i10_necause",
@@ -34,50 +31,42 @@ PROCEDURE_SLOTS = 15
 MISSING_CHARGE = -999999999
 
 
-def _count_if(cond: Column) -> Column:
-    return F.sum(F.when(cond, 1).otherwise(0))
-
-
-def _guarded_sum(value: Column, valid: Column) -> Column:
-    return F.sum(F.when(valid, value).otherwise(0))
+def _if(condition: str, value: str = "1") -> str:
+    return f"CASE WHEN {condition} THEN {value} ELSE 0 END"
 
 
-def history_measures(c: Callable[[str], Column], key: Column) -> list[tuple[str, Column]]:
-    """(suffix, aggregate) for every measure that is a sum, in export order; the
+def measure_values(c: Callable[[str], str] = str) -> dict[str, str]:
+    """What one prior stay adds to every measure that is a sum, as SQL by suffix.  The
     number of distinct hospitals is not among them.
 
-    ``c(name)`` returns the prior stay's column ``name``; ``key`` is its key.
+    ``c(name)`` names the prior stay's column ``name``.
     """
-    out: list[tuple[str, Column]] = [
-        ("visits", F.count(key)),
-        ("aweekend", _guarded_sum(c("aweekend"), c("aweekend").isin(0, 1))),
-        ("elective", _guarded_sum(c("elective"), c("elective").isin(0, 1))),
+    codes = ", ".join(map(str, CATEGORY_CODES))
+    out = {
+        "visits": "1",
+        "aweekend": _if(f"{c('aweekend')} IN (0, 1)", c("aweekend")),
+        "elective": _if(f"{c('elective')} IN (0, 1)", c("elective")),
         # A NULL indicator counts as an emergency record.
-        ("hcup_ed", _count_if(~c("hcup_ed").eqNullSafe(0))),
-        ("los", _guarded_sum(c("los"), c("los").between(0, 365))),
-        ("i10_ndx", F.sum(c("i10_ndx"))),
-        ("i10_necause", F.sum(c("i10_necause"))),
-        ("i10_npr", F.sum(c("i10_npr"))),
-        ("msf_m", _count_if(c("msf") == "M")),
-        ("msf_p", _count_if(c("msf") == "P")),
-    ]
-    out += [(f"dispuniform_{name}", _count_if(c("dispuniform") == code))
-            for name, code in DISPOSITIONS]
+        "hcup_ed": _if(f"NOT {c('hcup_ed')} <=> 0"),
+        "los": _if(f"{c('los')} BETWEEN 0 AND 365", c("los")),
+        "i10_ndx": c("i10_ndx"),
+        "i10_necause": c("i10_necause"),
+        "i10_npr": c("i10_npr"),
+        "msf_m": _if(f"{c('msf')} = 'M'"),
+        "msf_p": _if(f"{c('msf')} = 'P'"),
+    }
+    out |= {f"dispuniform_{name}": _if(f"{c('dispuniform')} = {code}") for name, code in DISPOSITIONS}
     for col in ("pay1", "pl_nchs"):
-        out += [(f"{col}_{v}", _count_if(c(col) == v)) for v in CATEGORY_CODES]
-        out.append((f"{col}_7", _count_if(~c(col).isin(*CATEGORY_CODES))))
+        out |= {f"{col}_{v}": _if(f"{c(col)} = {v}") for v in CATEGORY_CODES}
+        out[f"{col}_7"] = _if(f"{c(col)} NOT IN ({codes})")
     for i in range(1, PROCEDURE_SLOTS + 1):
         day = c(f"prday{i}")
-        out += [
-            (f"prday{i}_preadmit", _count_if(day.between(-4, -1))),
-            (f"prday{i}_admit", _count_if(day == 0)),
-            (f"prday{i}_postadmit", _count_if((day > 0) & (day <= c("los") + 3))),
-        ]
-    out += [("rehabtransfer", F.sum(c("rehabtransfer"))),
-            ("resident", F.sum(c("resident")))]
-    out += [(f"samedayevent_{name}", _count_if(c("samedayevent") == code))
-            for name, code in SAME_DAY_EVENTS]
-    out.append(("totalchg", _guarded_sum(c("totchg"), c("totchg") != MISSING_CHARGE)))
+        out[f"prday{i}_preadmit"] = _if(f"{day} BETWEEN -4 AND -1")
+        out[f"prday{i}_admit"] = _if(f"{day} = 0")
+        out[f"prday{i}_postadmit"] = _if(f"{day} > 0 AND {day} <= {c('los')} + 3")
+    out |= {"rehabtransfer": c("rehabtransfer"), "resident": c("resident")}
+    out |= {f"samedayevent_{name}": _if(f"{c('samedayevent')} = {code}") for name, code in SAME_DAY_EVENTS}
+    out["totalchg"] = _if(f"{c('totchg')} <> {MISSING_CHARGE}", c("totchg"))
     return out
 
 
@@ -92,5 +81,7 @@ MEASURE_NAMES = (
     + [f"samedayevent_{name}" for name, _ in SAME_DAY_EVENTS]
     + ["totalchg"]
 )
+# Measures that are NULL when every prior stay's value is.
+PLAIN_SUMS = ["i10_ndx", "i10_necause", "i10_npr", "rehabtransfer", "resident"]
 # Measures left out of the exported feature table.
 NOT_EXPORTED = {f"dispuniform_{name}" for name, _ in DISPOSITIONS}

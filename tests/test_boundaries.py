@@ -134,7 +134,7 @@ def test_sentinels(spark):
 
 
 def test_measures_on_boundaries(spark):
-    from staylens.operators.measures import history_measures
+    from staylens.operators.measures import measure_values
     rows = [(1, 365, 100, 0, 1, -4, 2), (2, 366, -999999999, 2, -9, -1, None),
             (3, -9, 5, None, None, 0, None)]
     df = spark.createDataFrame(rows, "k int, los int, totchg bigint, hcup_ed int, pay1 int, "
@@ -143,8 +143,8 @@ def test_measures_on_boundaries(spark):
               "prday1_admit", "prday2_postadmit"}
 
     def col(name):
-        return F.col(name) if name in df.columns else F.lit(None).cast("int")
-    aggs = [a.alias(n) for n, a in history_measures(col, F.col("k")) if n in wanted]
+        return name if name in df.columns else "CAST(NULL AS INT)"
+    aggs = [F.expr(f"sum({v}) AS {n}") for n, v in measure_values(col).items() if n in wanted]
     got = df.agg(*aggs).collect()[0].asDict()
     assert got == {"hcup_ed": 2, "los": 365, "pay1_1": 1, "pay1_7": 1, "prday1_preadmit": 2,
                    "prday1_admit": 1, "prday2_postadmit": 1, "totalchg": 105}

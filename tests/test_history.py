@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import duck
 from helpers import assert_same_rows
@@ -91,6 +92,21 @@ def test_export_of_a_busy_patient(spark, small_dir, tmp_path):
     assert visits == {k: sum(j != k and j % 30 <= k % 30 for j in range(140)) for k in range(140)}
 
 
+def test_a_hundred_thousand_stays_of_one_patient_in_a_month(spark, small_dir):
+    n = 100_000
+    keys = spark.range(n).selectExpr("id AS key_nrd", "'shared' AS nrd_visitlink", "int(id % 30) AS nrd_daystoevent", "0 AS los", "id % 3 AS hosp_nrd")
+    one = spark.read.parquet(os.path.join(small_dir, "stays.parquet")).where("dmonth = 5 and dispuniform = 1 and drg is not null").limit(1)
+    stays = one.drop(*keys.columns).crossJoin(keys).withColumn("target", F.lit(0))
+    lookup = spark.createDataFrame([], "drgver string, drg string, msf string")
+    got = history.prior_frequency(stays, lookup).groupBy("pif_visits").count().collect()
+    until = Counter(k % 30 for k in range(n))
+    want = {sum(until[d] for d in range(day + 1)) - 1: until[day] for day in range(30)}
+    assert {r.pif_visits: r["count"] for r in got} == want
+    # The best group of each stay holds the others of its day.
+    best = history.prior_recency(stays, lookup, per_stay=True).groupBy("pir_days_between", "pir_visits").count().collect()
+    assert {(r.pir_days_between, r.pir_visits): r["count"] for r in best} == dict(sum((Counter({(0, n - 1): n}) for n in until.values()), Counter()))
+
+
 def test_strict_load_fails_before_any_row(spark, small_dir):
     with pytest.raises(ValueError, match="malformed"):
         jobs.severity_load_strict(spark, small_dir)
