@@ -20,6 +20,7 @@ from staylens.operators import cohort as cohort_ops
 from staylens.operators import export as export_ops
 from staylens.operators import features as feature_ops
 from staylens.operators import readmission as ra
+from staylens.plans.storage import counted, store_table
 from staylens.session import run_folder
 from staylens.sources import severity, tables
 
@@ -40,6 +41,8 @@ class Batch:
         self.data_dir = data_dir
         self.store = store
         self._work_dir = work_dir
+        #: Rows of each table that was written, by path.
+        self.written: dict[str, int] = {}
 
     @cached_property
     def work_dir(self) -> str:
@@ -51,7 +54,9 @@ class Batch:
         if not self.store:
             return df
         path = os.path.join(self.work_dir, name)
-        df.write.parquet(path)
+        rows, seen = counted(df)
+        store_table(rows, path)
+        self.written[path] = seen.get["rows"]
         return self.spark.read.parquet(path)
 
     # Delivered tables.
@@ -129,5 +134,7 @@ class Batch:
         if sample:
             rows = cohort_ops.key_digit_sample(rows)
         path = path or os.path.join(self.work_dir, "sample_data" if sample else "full_data")
-        export_ops.write_parquet(export_ops.export_frame(rows), path)
+        rows, seen = counted(export_ops.export_frame(rows))
+        export_ops.write_parquet(rows, path)
+        self.written[path] = seen.get["rows"]
         return path

@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 
 from staylens.functions.codes import pad_stay_codes
 from staylens.functions.sentinels import recode_sentinel
-from staylens.model import folds, impute, metrics, train
+from staylens.model import folds, impute, metrics, saved, train
 from staylens.operators import catalog, codes, history
 from staylens.operators import export as export_ops
 from staylens.operators import cohort as cohort_ops
 from staylens.operators import features as feature_ops
 from staylens.operators import readmission as ra
 from staylens.operators.stays import distinct_stays
-from staylens.plans import quality, rates, reports
+from staylens.plans import estimates, quality, rates, reports
 from staylens.plans.batch import Batch
+from staylens.plans.storage import update_in_place, write_version
 from staylens.session import run_folder
 from staylens.sources import delimited, severity, tables
 from staylens.schemas import DRG_MSF_SCHEMA, DRG_NAME_SCHEMA, MDC_NAME_SCHEMA
@@ -183,9 +184,8 @@ def sentinel_recode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drg_padding_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the distinct stays, pad their DRG codes in place, return (key, drg)."""
-    from staylens.plans.storage import store_table, update_in_place
     path = os.path.join(run_folder(spark, "stays"), "nrd_core")
-    store_table(distinct_stays(tables.stays(spark, data_dir)), path)
+    write_version(distinct_stays(tables.stays(spark, data_dir)), path, first=True)
     stored = update_in_place(spark, path, {"drg": pad_stay_codes(F.col("drg"))})
     return stored.select("key_nrd", "drg")
 
@@ -283,6 +283,16 @@ def los_quantiles_by_drg(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.los_quantiles_by_drg(distinct_stays(tables.stays(spark, data_dir)))
 
 
+def national_readmission_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National stays and readmission rates per principal diagnosis, with standard errors."""
+    return estimates.national_rates(Batch(spark, data_dir).cohort)
+
+
+def hospital_standardized_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hospital's readmissions against the number expected from its case mix."""
+    return estimates.standardized_ratio(Batch(spark, data_dir).cohort)
+
+
 # Quality checks.
 def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stay codes without an entry in their versioned lookup."""
@@ -381,6 +391,15 @@ def sample_cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.auc_table(spark, train.fold_aucs(_scores(spark, data_dir, sample=True)))
 
 
+def score_new_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the first three quarters, save the model, and score the fourth quarter's
+    stays with the model loaded again."""
+    rows = _export_rows(spark, data_dir)
+    folder = run_folder(spark, "risk-model")
+    saved.fit(rows.where(F.col("dqtr") <= 3)).save(folder)
+    return saved.RiskModel.load(spark, folder).score(rows.where(F.col("dqtr") == 4))
+
+
 def visit_count_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC of the prior-visit count as a readmission score."""
     return metrics.exact_auc(Batch(spark, data_dir).features.select("target", "pif_visits"), "target", "pif_visits")
@@ -412,6 +431,7 @@ def preprocessed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole batch into a new run folder; return each output's row count."""
-    from staylens.plans.pipeline import output_counts, run_full_pipeline
-    paths = run_full_pipeline(spark, data_dir, run_folder(spark, "pipeline"))
-    return output_counts(spark, paths)
+    from staylens.plans.pipeline import run_full_pipeline
+    outputs = run_full_pipeline(spark, data_dir, run_folder(spark, "pipeline"))
+    return spark.createDataFrame([(name, *output) for name, output in outputs.items()],
+                                 "output string, path string, row_count bigint")

@@ -8,45 +8,42 @@ costs at most the stage that was running.
 from __future__ import annotations
 
 import os
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from staylens.plans.batch import Batch
+from staylens.plans.storage import counted
 from staylens.sources import delimited, severity, tables
 
 
-def run_full_pipeline(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Write every stage of the batch under ``out_dir``; return the output paths.
+class Output(NamedTuple):
+    """Where an output lies and how many rows were written."""
+
+    path: str
+    row_count: int
+
+
+def run_full_pipeline(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, Output]:
+    """Write every stage of the batch under ``out_dir``; return the outputs by name.
 
     Outputs: the three lookups as headerless pipe-delimited text, parsed
     severity records with their quarantine, the labelled stays, the feature
-    table, and the full and key-sampled typed exports.
+    table, and the full and key-sampled typed exports.  Rows are counted by the
+    writes themselves.
     """
     batch = Batch(spark, data_dir, store=True, work_dir=out_dir)
-    paths: dict[str, str] = {}
+    outputs: dict[str, Output] = {}
     for name, lookup in (("lu_drg_names", batch.drg_names), ("lu_drg_msf", batch.msf_lookup),
                          ("lu_mdc_names", batch.mdc_names)):
-        paths[name] = os.path.join(out_dir, "lookups", name)
-        delimited.write_delimited(lookup, paths[name], sep="|")
-    paths["severity"] = os.path.join(out_dir, "severity")
-    records, _ = severity.store_severity(spark, tables.severity_lines(spark, data_dir),
-                                         paths["severity"])
-    batch.severity = records
-    batch.features
-    paths["labelled_stays"] = os.path.join(out_dir, "labelled_stays")
-    paths["feature_set"] = os.path.join(out_dir, "feature_set")
-    paths["full_data"] = batch.export()
-    paths["sample_data"] = batch.export(sample=True)
-    return paths
-
-
-def output_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """(``output``, ``path``, ``row_count``) of written outputs, as one union."""
-    out = None
-    for name, path in paths.items():
-        reader = spark.read.option("sep", "|").csv if name.startswith("lu_") else spark.read.parquet
-        rows = reader(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("output"), F.lit(path).alias("path"), "row_count")
-        out = rows if out is None else out.unionByName(rows)
-    return out
+        path = os.path.join(out_dir, "lookups", name)
+        rows, seen = counted(lookup)
+        delimited.write_delimited(rows, path, sep="|")
+        outputs[name] = Output(path, seen.get["rows"])
+    path = os.path.join(out_dir, "severity")
+    lines, seen = counted(tables.severity_lines(spark, data_dir))  # each line gives one row
+    batch.severity, _ = severity.store_severity(spark, lines, path)
+    outputs["severity"] = Output(path, seen.get["rows"])
+    batch.export()
+    batch.export(sample=True)
+    return outputs | {os.path.basename(path): Output(path, rows) for path, rows in batch.written.items()}

@@ -18,7 +18,8 @@ NAMES = ["cohort_filter", "index_eligibility", "key_digit_sample", "sentinel_rec
          "days_to_readmission",
          "other_hospital_readmissions", "drg_transitions", "top_patients_by_stays",
          "unmatched_hospitals", "unmatched_codes", "repeated_stay_rows", "severity_coverage",
-         "enrich_stays", "mdc_name_lookup", "stay_code_attributes", "code_flags"]
+         "enrich_stays", "mdc_name_lookup", "stay_code_attributes", "code_flags",
+         "hospital_standardized_ratio", "national_readmission_estimates"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -28,6 +29,11 @@ def test_matches_sql(spark, data_root, name, folder):
     assert_same_rows(getattr(jobs, name)(spark, data_dir), duck(data_dir), oracle.load(name))
 
 
+def test_expected_readmissions_add_up_to_the_observed(spark, medium_dir):
+    rows = jobs.hospital_standardized_ratio(spark, medium_dir).collect()
+    assert sum(r.expected for r in rows) == pytest.approx(sum(r.observed for r in rows))
+
+
 def test_stage_counts_agree_with_the_jobs(spark, small_dir):
     counts = {r.stage: r.row_count for r in jobs.stage_counts(spark, small_dir).collect()}
     assert counts["readmission_pairs"] == jobs.readmission_pairs(spark, small_dir).count()

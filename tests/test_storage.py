@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.codes import pad_stay_codes
 from staylens.plans import jobs
-from staylens.plans.storage import store_table, update_in_place
+from staylens.plans.storage import read_current, store_table, update_in_place, write_version
 from staylens.schemas import DRG_NAME_SCHEMA, SEVERITY_SCHEMA
 from staylens.sources import delimited, severity
 
@@ -18,7 +18,7 @@ def test_padding_update_in_place_is_idempotent(spark, tmp_path, medium_dir):
     path = str(tmp_path / "stays")
     original = spark.read.parquet(os.path.join(medium_dir, "stays.parquet"))
     original = original.dropDuplicates(["key_nrd"])
-    store_table(original, path)
+    write_version(original, path, first=True)
     first = update_in_place(spark, path, {"drg": pad_stay_codes(F.col("drg"))})
     assert first.count() == original.count()
     assert first.where(F.length("drg").isin(1, 2)).count() == 0
@@ -29,6 +29,22 @@ def test_padding_update_in_place_is_idempotent(spark, tmp_path, medium_dir):
     assert {tuple(r) for r in second.collect()} == once
 
 
+def test_a_write_that_stops_midway_leaves_the_table_as_it_was(spark, tmp_path):
+    path = str(tmp_path / "table")
+    write_version(spark.range(1000).repartition(4), path, first=True)
+    reader = read_current(spark, path)
+    fails = F.when(F.col("id") == 997, F.raise_error(F.lit("stopped"))).otherwise(-F.col("id"))
+    with pytest.raises(Exception, match="stopped"):
+        update_in_place(spark, path, {"id": fails})
+    assert read_current(spark, path).agg(F.sum("id")).first()[0] == 499500
+    update_in_place(spark, path, {"id": -F.col("id")})
+    assert read_current(spark, path).agg(F.sum("id")).first()[0] == -499500
+    # A reader that began before keeps what it had.
+    assert reader.agg(F.sum("id")).first()[0] == 499500
+    with pytest.raises(Exception, match="(?i)already exists"):
+        write_version(spark.range(1), path, first=True)
+
+
 def test_delimited_round_trip_keeps_text(spark, tmp_path):
     rows = [("33", "007", "A & B / <C>  D"), ("34", ".", None), ("33", "", "x|y \"q\"")]
     df = spark.createDataFrame(rows, DRG_NAME_SCHEMA)
@@ -88,14 +104,17 @@ def test_strict_load_of_good_lines(spark, tmp_path):
 
 
 def test_full_pipeline_writes_every_stage(spark, small_dir, tmp_path):
-    from staylens.plans.pipeline import output_counts, run_full_pipeline
-    paths = run_full_pipeline(spark, small_dir, str(tmp_path / "run"))
-    counts = {r.output: r.row_count for r in output_counts(spark, paths).collect()}
+    from staylens.plans.pipeline import run_full_pipeline
+    outputs = run_full_pipeline(spark, small_dir, str(tmp_path / "run"))
+    counts = {name: output.row_count for name, output in outputs.items()}
+    for name, (path, rows) in outputs.items():
+        reader = spark.read.csv if name.startswith("lu_") else spark.read.parquet
+        assert reader(path).count() == rows, name
     assert set(counts) == {"lu_drg_names", "lu_drg_msf", "lu_mdc_names", "severity",
                            "labelled_stays", "feature_set", "full_data", "sample_data"}
     assert counts["full_data"] == counts["feature_set"]
     assert counts["feature_set"] >= jobs.cohort_filter(spark, small_dir).count()
-    full = spark.read.parquet(paths["full_data"])
-    sample = spark.read.parquet(paths["sample_data"])
+    full = spark.read.parquet(outputs["full_data"].path)
+    sample = spark.read.parquet(outputs["sample_data"].path)
     assert len(full.columns) == 238 and sample.subtract(full).count() == 0
     assert all(str(r.key_nrd)[7:9] == "13" for r in sample.select("key_nrd").collect())
