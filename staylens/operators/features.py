@@ -40,17 +40,18 @@ def enrich_stays(stays: DataFrame, hospitals: DataFrame, severity: DataFrame) ->
     """
     hosp = hospitals.select(F.col("hosp_nrd").alias("_h_hosp"), *HOSPITAL_COLUMNS)
     sev = severity.select(F.col("key_nrd").alias("_s_key"), *SEVERITY_COLUMNS)
-    out = stays.join(hosp, stays["hosp_nrd"] == hosp["_h_hosp"], "left")
-    out = out.join(sev, out["key_nrd"] == sev["_s_key"], "left")
+    out = stays.join(sev, stays["key_nrd"] == sev["_s_key"], "left")
+    out = out.join(hosp, out["hosp_nrd"] == hosp["_h_hosp"], "left")
     return out.drop("_h_hosp", "_s_key")
 
 
-def feature_set(labelled: DataFrame, hospitals: DataFrame, severity: DataFrame,
+def feature_set(labelled: DataFrame, hospitals: DataFrame, severity_scores: DataFrame,
                 msf_lookup: DataFrame, mdc_lookup: DataFrame,
                 frequency: DataFrame, recency: DataFrame) -> DataFrame:
     """One row per distinct cohort feature row, 238 columns in export order.
 
-    ``hospitals`` must hold one row per hospital (its key is unique).
+    ``hospitals`` must hold one row per hospital (its key is unique), and
+    ``severity_scores`` the distinct scores of each stay.
 
     ``labelled`` holds distinct stays with target and padded DRG; history
     tables come from :mod:`staylens.operators.history`.  Missing history is
@@ -63,14 +64,12 @@ def feature_set(labelled: DataFrame, hospitals: DataFrame, severity: DataFrame,
     # frequency have one row per key, and hospitals one per hospital.  So the
     # severity scores and the two lookups are de-duplicated on the values the
     # table shows, and no 238-column aggregation is needed.
-    # Hash-partitioned by key first, so the de-duplication and the join to
-    # the stays share one shuffle of the severity records.
-    sev = severity.select("key_nrd", *SEVERITY_COLUMNS).repartition("key_nrd").distinct()
-    out = enrich_stays(cohort, hospitals, sev)
     rec = recency.select(F.col("key_nrd").alias("_r_key"), *RECENCY_COLUMNS)
     freq = frequency.select(F.col("key_nrd").alias("_f_key"), *FREQUENCY_COLUMNS)
-    out = out.join(rec, out["key_nrd"] == rec["_r_key"], "left")
+    # Joins by stay key come first, so that all of them share one partitioning.
+    out = cohort.join(rec, cohort["key_nrd"] == rec["_r_key"], "left")
     out = out.join(freq, out["key_nrd"] == freq["_f_key"], "left")
+    out = enrich_stays(out, hospitals, severity_scores)
     msf = msf_lookup.select(F.col("drgver").alias("_m_ver"), F.col("drg").alias("_m_drg"),
                             flag(F.col("msf") == "M").alias("medsurgflag_m")).distinct()
     mdc = mdc_lookup.select(F.col("drgver").alias("_c_ver"), F.col("mdc").alias("_c_mdc"),

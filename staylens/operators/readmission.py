@@ -20,13 +20,15 @@ from staylens.operators.stays import DAY, KEY, PATIENT, distinct_stays
 
 READMIT_KEY = "readmit_key_nrd"
 TARGET = "target"
+#: Fewest and most days from a discharge to a readmission.
+READMIT_GAPS = (1, 30)
 
 
 def _gap(later_day: Column, earlier_day: Column, earlier_los: Column) -> Column:
     return (later_day.cast("long") - earlier_day.cast("long") - earlier_los.cast("long"))
 
 
-def readmission_pairs(stays: DataFrame, min_gap: int = 1, max_gap: int = 30,
+def readmission_pairs(stays: DataFrame, min_gap: int = READMIT_GAPS[0], max_gap: int = READMIT_GAPS[1],
                       with_gap: bool = False, details: tuple[str, ...] = ()) -> DataFrame:
     """All (stay, later unplanned stay) pairs within the readmission window.
 

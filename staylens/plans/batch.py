@@ -20,7 +20,7 @@ from staylens.operators import cohort as cohort_ops
 from staylens.operators import export as export_ops
 from staylens.operators import features as feature_ops
 from staylens.operators import readmission as ra
-from staylens.plans.storage import counted, store_table
+from staylens.plans.storage import counted, store_bucketed
 from staylens.session import run_folder
 from staylens.sources import severity, tables
 
@@ -50,14 +50,15 @@ class Batch:
 
     def _stored(self, name: str, df: DataFrame) -> DataFrame:
         """A stage read by several consumers: with ``store`` it is written once as
-        Parquet and read back, otherwise it stays part of each consumer's plan."""
+        Parquet, in buckets of the stay key, and read back.  Otherwise it stays part of
+        each consumer's plan."""
         if not self.store:
             return df
         path = os.path.join(self.work_dir, name)
         rows, seen = counted(df)
-        store_table(rows, path)
+        stored = store_bucketed(rows, path, "key_nrd")
         self.written[path] = seen.get["rows"]
-        return self.spark.read.parquet(path)
+        return stored
 
     # Delivered tables.
     @cached_property
@@ -107,26 +108,32 @@ class Batch:
 
     @cached_property
     def frequency(self) -> DataFrame:
-        return history.prior_frequency(self.labelled, self.msf_lookup)
+        return self._stored("prior_frequency", history.prior_frequency(self.labelled, self.msf_lookup))
 
     @cached_property
     def recency(self) -> DataFrame:
-        return history.prior_recency(self.labelled, self.msf_lookup)
+        return self._stored("prior_recency", history.prior_recency(self.labelled, self.msf_lookup))
 
     @cached_property
     def recency_by_stay(self) -> DataFrame:
         return history.prior_recency(self.labelled, self.msf_lookup, per_stay=True)
 
     # Feature table and exports.
+    @cached_property
+    def severity_scores(self) -> DataFrame:
+        """The distinct severity scores of each stay, dealt out by stay key."""
+        scores = self.severity.select("key_nrd", *feature_ops.SEVERITY_COLUMNS).repartition("key_nrd").distinct()
+        return self._stored("severity_scores", scores)
+
+    def feature_rows(self) -> DataFrame:
+        """The feature table's plan; stored inputs are joined where they lie."""
+        return feature_ops.feature_set(
+            self.labelled, self.hospitals, self.severity_scores, self.msf_lookup, self.mdc_names,
+            self.frequency, self.recency)
+
     @cached_property
     def features(self) -> DataFrame:
-        if not self.store:
-            return feature_ops.feature_set(
-                self.labelled, self.hospitals, self.severity, self.msf_lookup, self.mdc_names,
-                self.frequency, self.recency)
-        return self._stored("feature_set", feature_ops.feature_set(
-            self.labelled, self.hospitals, self.severity, self.msf_lookup, self.mdc_names,
-            self.frequency, self.recency))
+        return self._stored("feature_set", self.feature_rows())
 
     def export(self, sample: bool = False, path: str | None = None) -> str:
         """Write the full (or key-sampled) typed export; return its path."""

@@ -46,4 +46,7 @@ def run_full_pipeline(spark: SparkSession, data_dir: str, out_dir: str) -> dict[
     outputs["severity"] = Output(path, seen.get["rows"])
     batch.export()
     batch.export(sample=True)
-    return outputs | {os.path.basename(path): Output(path, rows) for path, rows in batch.written.items()}
+    for name in ("labelled_stays", "feature_set", "full_data", "sample_data"):
+        path = os.path.join(out_dir, name)
+        outputs[name] = Output(path, batch.written[path])
+    return outputs

@@ -19,6 +19,18 @@ def store_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def store_bucketed(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Write ``df`` at ``path`` in buckets of ``key``, one file each; return it read back.
+
+    Tables stored like this are joined on ``key`` without moving their rows again.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"stored_{uuid.uuid4().hex}"
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
     """``df`` and an observation whose ``get["rows"]`` is known once ``df`` is written."""
     seen = Observation()

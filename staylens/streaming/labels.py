@@ -1,123 +1,121 @@
 """Readmission labels and hospital counts maintained over a stream of stays.
 
-A stay's label depends on stays that may arrive later (late deliveries
-included), so labels already emitted must be revised.  Each micro-batch
-
-1. appends its stays to a stay log,
-2. finds the patients it touches and recomputes the labels of *all* their
-   stays with the batch operators (a patient's labels depend only on that
-   patient's stays),
-3. appends the new labels to a label log, and the change they bring to each
-   hospital's cohort and readmission counts to a hospital log.
-
-Every log is partitioned by micro-batch id and each batch overwrites only its
-own partition, so a batch replayed after a failure replaces its earlier
-output instead of adding to it; together with the stream checkpoint this
-gives exactly-once results across stops and restarts.  Repeated deliveries
-change nothing: the stay log is read de-duplicated by key, and a recomputed
-label equal to the previous one adds no hospital change.
-
-The current labels are the latest entry per key in the label log; the
-current hospital counts are the sums of the hospital log.
+A stay's label depends on stays that may arrive later, late deliveries included.  The
+stream keeps state for each patient and 32 days:
+
+- the days on which an unplanned stay begins, and
+- the stays whose 30 days after discharge reach into these days and that have not
+  been followed by such a stay yet.
+
+A new stay is compared with this state alone, so a batch costs what its own patients
+cost, whatever has arrived before.  A patient link that many records share is spread
+over its days, and keeps at most 32 days and the stays without a readmission.
+
+The stream appends to a label log: a stay when it arrives, and again once it is
+followed by a readmission.  Both happen at most once a batch and bucket, and repeats
+change nothing, since a stay's current label is its highest.  Spark's file sink and the
+state follow the same checkpoint, so a stop or a failure loses and doubles nothing.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from staylens.operators import readmission as ra
 from staylens.operators.cohort import in_cohort
-from staylens.operators.stays import KEY, PATIENT, distinct_stays
-from staylens.plans.rates import RATE_COLUMNS
+from staylens.operators.intervals import day_bucket
+from staylens.operators.readmission import READMIT_GAPS
+from staylens.operators.stays import DAY, KEY, PATIENT
+from staylens.plans.rates import RATE_COLUMNS, rate_by
 
 # Stay columns the labels and the cohort counts need.
 STREAM_COLUMNS = ["key_nrd", "nrd_visitlink", "nrd_daystoevent", "los", "died", "elective",
                   "dmonth", "hosp_nrd"]
-BATCH = "batch_id"
+LOG = "key_nrd bigint, hosp_nrd bigint, cohort boolean, target int"
+STATE = "days array<bigint>, waiting array<struct<key: bigint, hosp: bigint, cohort: boolean, lo: bigint, hi: bigint>>"
+#: Over how many groups stays without a patient link are dealt.
+UNLINKED = 4096
+
+
+def _events(stays: DataFrame) -> DataFrame:
+    """What each stay means for the buckets of days it concerns: its arrival, an
+    unplanned admission on ``lo``, and the days ``lo`` to ``hi`` on which one would make
+    it a readmitted stay."""
+    day = F.col(DAY).cast("long")
+    discharge = day + F.col("los").cast("long")
+    first, last = READMIT_GAPS
+    lo, hi = F.greatest(day + 1, discharge + first), discharge + last
+
+    def event(kind: str, bucket, lo, hi):
+        return F.struct(F.lit(kind).alias("kind"), bucket.alias("bucket"), lo.alias("lo"), hi.alias("hi"))
+
+    linked = F.col(PATIENT).isNotNull() & day.isNotNull()
+    home = F.when(linked, day_bucket(day)).otherwise(F.pmod(F.xxhash64(KEY), F.lit(UNLINKED)))
+    arrival = F.array(event("arrival", home, day, day))
+    admission = F.when(linked & (F.col("elective") != 1), F.array(event("admission", home, day, day)))
+    waits = F.when(linked & (F.col("died") != 1) & (lo <= hi), F.transform(
+        F.sequence(day_bucket(lo), day_bucket(hi)), lambda b: event("waits", b, lo, hi)))
+    every = F.concat(*[F.coalesce(e, F.array()) for e in (arrival, admission, waits)])
+    return stays.where(F.col(KEY).isNotNull()).select(
+        PATIENT, KEY, "hosp_nrd", F.coalesce(in_cohort(), F.lit(False)).alias("cohort"), F.inline(every))
+
+
+def _labels(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The arrivals and the stays now known to be followed by a readmission."""
+    days, waiting = state.get if state.exists else ([], [])
+    days, waiting = set(days), {w[0]: tuple(w) for w in waiting}
+    before = len(days), len(waiting)
+    out = []
+    for batch in batches:
+        for row in batch[["kind", KEY, "hosp_nrd", "cohort", "lo", "hi"]].itertuples(index=False, name=None):
+            kind, key, hosp, cohort, lo, hi = row
+            if kind == "arrival":
+                out.append((key, hosp, cohort, 0))
+            elif kind == "admission":
+                days.add(int(lo))
+            else:
+                waiting[key] = (int(key), None if pd.isna(hosp) else int(hosp), bool(cohort), int(lo), int(hi))
+    ordered = sorted(days)
+    followed = [w for w in waiting.values() if any(w[3] <= d <= w[4] for d in ordered)]
+    out += [(key, hosp, cohort, 1) for key, hosp, cohort, _, _ in followed]
+    for w in followed:
+        del waiting[w[0]]
+    if days or waiting or before != (0, 0):
+        state.update((ordered, list(waiting.values())))
+    yield pd.DataFrame(out, columns=[KEY, "hosp_nrd", "cohort", "target"])
 
 
 class LabelState:
-    """The logs of one stream, kept under ``state_dir``."""
+    """The label log of one stream, kept under ``state_dir``."""
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
-        self.stays_path = os.path.join(state_dir, "stays")
-        self.labels_path = os.path.join(state_dir, "labels")
-        self.hospitals_path = os.path.join(state_dir, "hospitals")
-
-    def _write(self, df: DataFrame, path: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH}={batch_id}"))
+        self.path = os.path.join(state_dir, "labels")
 
-    def _read(self, path: str, upto: int | None = None) -> DataFrame | None:
+    def _current(self) -> DataFrame:
+        """The latest label of every stay seen so far, with its hospital."""
         try:
-            df = self.spark.read.parquet(path)
+            log = self.spark.read.schema(LOG).parquet(self.path)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None
-        return df if upto is None else df.where(F.col(BATCH) <= upto)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch of stays (the ``foreachBatch`` function)."""
-        new = batch.select(*STREAM_COLUMNS).where(F.col(KEY).isNotNull())
-        self._write(new, self.stays_path, batch_id)
-        stays = distinct_stays(self._read(self.stays_path, batch_id).drop(BATCH))
-
-        touched = new.select(F.col(PATIENT).alias("_p")).where(F.col("_p").isNotNull()).distinct()
-        linked = stays.join(touched, stays[PATIENT] == touched["_p"], "left_semi")
-        unlinked = new.where(F.col(PATIENT).isNull())
-        affected = linked.unionByName(unlinked).transform(distinct_stays)
-        labels = ra.attach_label(affected, ra.readmission_pairs(affected))
-        labels = labels.select(KEY, "target", "hosp_nrd", in_cohort().alias("cohort"))
-        self._write(labels, self.labels_path, batch_id)
-
-        previous = self._current(self.labels_path, batch_id - 1)
-        stored = self.spark.read.parquet(os.path.join(self.labels_path, f"{BATCH}={batch_id}"))
-        if previous is None:
-            change = stored.select("hosp_nrd", "cohort", "target",
-                                   F.lit(None).cast("int").alias("_old"))
-        else:
-            old = previous.select(F.col(KEY).alias("_k"), F.col("target").alias("_old"))
-            change = stored.join(old, stored[KEY] == old["_k"], "left")
-        cohort = change.where(F.col("cohort"))
-        deltas = cohort.groupBy("hosp_nrd").agg(
-            F.sum(F.when(F.col("_old").isNull(), 1).otherwise(0)).cast("long").alias("cohort_stays"),
-            F.sum(F.col("target") - F.coalesce(F.col("_old"), F.lit(0))).cast("long")
-            .alias("readmitted"))
-        self._write(deltas, self.hospitals_path, batch_id)
-
-    def _current(self, path: str, upto: int | None = None) -> DataFrame | None:
-        log = self._read(path, upto)
-        if log is None:
-            return None
-        latest = log.groupBy(KEY).agg(F.max_by(F.struct("target", "hosp_nrd", "cohort"),
-                                               F.col(BATCH)).alias("_l"))
-        return latest.select(KEY, "_l.*")
+            log = self.spark.createDataFrame([], LOG)
+        return log.groupBy(KEY, "hosp_nrd", "cohort").agg(F.max("target").alias("target"))
 
     def labels(self) -> DataFrame:
         """Current label of every stay seen so far."""
-        current = self._current(self.labels_path)
-        if current is None:
-            return self.spark.createDataFrame([], "key_nrd bigint, target int")
-        return current.select(KEY, F.col("target").cast("int").alias("target"))
+        return self._current().select(KEY, "target")
 
     def hospital_counts(self) -> DataFrame:
         """Current cohort and readmission counts per hospital of the first stay."""
-        log = self._read(self.hospitals_path)
-        if log is None:
-            return self.spark.createDataFrame(
-                [], "hosp_nrd bigint, cohort_stays bigint, readmitted bigint, rate double")
-        out = log.groupBy("hosp_nrd").agg(
-            F.sum("cohort_stays").cast("long").alias("cohort_stays"),
-            F.sum("readmitted").cast("long").alias("readmitted"))
-        out = out.where(F.col("cohort_stays") > 0)
-        return out.withColumn("rate", F.col("readmitted") / F.col("cohort_stays")).select(
-            "hosp_nrd", *RATE_COLUMNS)
+        return rate_by(self._current().where("cohort"), "hosp_nrd").select("hosp_nrd", *RATE_COLUMNS)
 
 
 def start_label_stream(stays_stream: DataFrame, state: LabelState,
@@ -128,8 +126,9 @@ def start_label_stream(stays_stream: DataFrame, state: LabelState,
     started again with the same checkpoint, it resumes after the last
     committed micro-batch.
     """
-    writer = (stays_stream.writeStream.foreachBatch(state.process)
-              .option("checkpointLocation", checkpoint_dir))
+    labels = _events(stays_stream).groupBy(PATIENT, "bucket").applyInPandasWithState(
+        _labels, LOG, STATE, "append", GroupStateTimeout.NoTimeout)
+    writer = labels.writeStream.format("parquet").option("path", state.path).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
     return writer.start()
