@@ -117,6 +117,26 @@ def _without_own(own: str) -> list[str]:
     return [*out, f"hosp_nrd - if({alone}, 1, 0) AS hosp_nrd"]
 
 
+SO_FAR = f"OVER (PARTITION BY {PATIENT} ORDER BY at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+
+
+def _changes(stays: DataFrame) -> DataFrame:
+    """A stay's start (``sign`` 1) on its admission day and its end (-1) once it is no
+    prior stay any more.  A stay that never is one has an empty start (0), to be read by
+    index stays of that day."""
+    start = F.struct("at", F.col("counts").cast("int").alias("sign"))
+    end = F.struct(F.col("until").alias("at"), F.lit(-1).alias("sign"))
+    return stays.withColumn("c", F.explode(F.when(F.col("counts"), F.array(start, end)).otherwise(F.array(start))))
+
+
+def _patients_with_history(stays: DataFrame) -> DataFrame:
+    """Patients for whom some day has a prior stay other than its only index stay."""
+    daily = _changes(stays).groupBy(PATIENT, F.col("c.at").alias("at")).agg(
+        F.sum("c.sign").alias("n"), F.count_if(F.col("c.sign") == 0).alias("uncounted"))
+    total = daily.select(PATIENT, "uncounted", F.expr(f"sum(n) {SO_FAR}").alias("n"))
+    return total.where("n > 1 OR uncounted > 0 AND n > 0").select(F.col(PATIENT).alias("_link")).distinct()
+
+
 def prior_frequency(labelled: DataFrame, msf_lookup: DataFrame) -> DataFrame:
     """The 84 measures over all prior stays of each eligible index stay.
 
@@ -126,27 +146,19 @@ def prior_frequency(labelled: DataFrame, msf_lookup: DataFrame) -> DataFrame:
     """
     day = F.col(DAY).cast("long")
     until = day + F.col("los").cast("long") + MAX_GAP + 1
-    stays = _with_flags(labelled, msf_lookup).where(F.col(PATIENT).isNotNull() & F.col(DAY).isNotNull()) \
-        .select(KEY, PATIENT, day.alias("at"), until.alias("until"), index_eligible().alias("index"), *INPUTS) \
-        .withColumn("counts", F.coalesce(F.col("until") > F.col("at"), F.lit(False)))
-
-    # Every admission day has a change, though an empty one, to be read by index stays.
-    sign = F.when(F.col("counts"), 1).otherwise(0)
-    changes = stays.withColumn("c", F.explode(F.array(
-        F.struct("at", sign.alias("sign")), F.struct(F.col("until").alias("at"), (-sign).alias("sign"))))) \
-        .where(F.col("c.sign").isin(0, 1) & (F.col("c.at") == F.col("at")) | (F.col("c.sign") == -1))
-    daily = changes.groupBy(PATIENT, F.col("hosp_nrd").alias("_hospital"), F.col("c.at").alias("at")).agg(
-        F.count_if(F.col("c.sign") == 0).alias("_uncounted"),
-        *[F.expr(f"{total} AS {name}") for name, total in _sums("c.sign").items()])
+    stays = labelled.where(F.col(PATIENT).isNotNull() & F.col(DAY).isNotNull()).withColumns(
+        {"at": day, "until": until, "counts": F.coalesce(until > day, F.lit(False)), "index": index_eligible()})
+    # Most patients have no history; they leave before the many sums.
+    stays = stays.join(_patients_with_history(stays), F.col(PATIENT) == F.col("_link"), "left_semi")
+    stays = _with_flags(stays, msf_lookup).select(KEY, PATIENT, "at", "until", "counts", "index", *INPUTS)
 
+    daily = _changes(stays).groupBy(PATIENT, F.col("hosp_nrd").alias("_hospital"), F.col("c.at").alias("at")).agg(
+        *[F.expr(f"{total} AS {name}") for name, total in _sums("c.sign").items()])
     here = F.sum("visits").over(Window.partitionBy(PATIENT, "_hospital").orderBy("at"))
-    so_far = f"OVER (PARTITION BY {PATIENT} ORDER BY at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
     running = daily.withColumn("_here", here).withColumn("hosp_nrd", F.expr(
         "if(_hospital IS NULL, 0, int(_here > 0) - int(_here > visits))")).selectExpr(
-        f"{PATIENT} AS _link", "_hospital", "at AS _at", "_here", "_uncounted",
-        *[f"sum({c}) {so_far} AS {c}" for c in [*SUMS, "hosp_nrd"]])
-    # A sum of one visit is the index stay itself, unless that does not count.
-    running = running.where((F.col("visits") > 1) | (F.col("_uncounted") > 0) & (F.col("visits") > 0))
+        f"{PATIENT} AS _link", "_hospital", "at AS _at", "_here",
+        *[f"sum({c}) {SO_FAR} AS {c}" for c in [*SUMS, "hosp_nrd"]])
 
     index = stays.where("index").selectExpr(PATIENT, KEY, "at", "counts", *[f"{c} AS i_{c}" for c in INPUTS])
     found = index.join(running, (F.col(PATIENT) == F.col("_link")) & (F.col("at") == F.col("_at"))
