@@ -42,7 +42,7 @@ def enrich_stays(stays: DataFrame, hospitals: DataFrame, severity: DataFrame) ->
     sev = severity.select(F.col("key_nrd").alias("_s_key"), *SEVERITY_COLUMNS)
     out = stays.join(sev, stays["key_nrd"] == sev["_s_key"], "left")
     out = out.join(hosp, out["hosp_nrd"] == hosp["_h_hosp"], "left")
-    return out.drop("_h_hosp", "_s_key")
+    return out.select(*stays.columns, *HOSPITAL_COLUMNS, *SEVERITY_COLUMNS)
 
 
 def feature_set(labelled: DataFrame, hospitals: DataFrame, severity_scores: DataFrame,
