@@ -33,7 +33,7 @@ from staylens.session import run_folder
 
 LONGEST = 5
 #: Text bytes in a shard; its words are numbered with 21 bits.
-SHARD_BYTES = 6_000_000
+SHARD_BYTES = 4_000_000
 #: Text bytes whose words are found and hashed at a time.
 HASHED_BYTES = 400_000
 #: Buckets in which frequent words are numbered side by side, 131,072 at most in each.
@@ -46,14 +46,14 @@ PLAIN = np.where(BREAK, np.uint8(0x20), LOWER)
 
 
 def packed(values: np.ndarray) -> bytes:
-    """An integer array, compressed."""
-    raw = values.astype(np.int32).tobytes()
+    """An integer array, compressed byte by byte of its values: the high ones are mostly 0."""
+    raw = values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
     return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    size = int.from_bytes(data[:8], "little")
-    return np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), np.int32)
+    raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(raw, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
 
 
 def _slices(data: np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -186,7 +186,7 @@ def _local(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pairs(parts: int):
-    """Of each shard, the text in global word numbers (part -1) and the counts of its pairs."""
+    """Of each shard, its text of frequent words (part -1) and the counts of its pairs."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
@@ -194,12 +194,13 @@ def _pairs(parts: int):
                 text = unpacked(data.as_py())
                 number = np.zeros(int(text.max()) + 1, np.int32)
                 number[known.values.field("place").to_numpy() + 1] = known.values.field("number").to_numpy()
-                text = number[text]
+                text = np.where(number[text] > 0, text, 0)
                 text = text[(text > 0) | np.append(True, text[:-1] > 0)]  # one gap is enough
-                out = [{"shard": shard.as_py(), "part": -1, "length": 0, "data": packed(text)}]
-                numbers, text = _local(text)
+                # The shard's own numbers take less room; ``number`` tells what they are elsewhere.
+                whole = packed(np.concatenate([[len(number)], number, text]))
+                out = [{"shard": shard.as_py(), "part": -1, "length": 0, "data": whole}]
                 for found, counts in phrases(text, 2):
-                    out.extend(_dealt(shard.as_py(), numbers[found], counts, parts))
+                    out.extend(_dealt(shard.as_py(), number[found], counts, parts))
                 yield pa.RecordBatch.from_pylist(out, schema=COUNTS)
     return rows
 
@@ -210,7 +211,8 @@ def _longer(parts: int):
         text, pairs = np.zeros(0, np.int32), [np.zeros(0, np.int64)]
         for row in group.to_pylist():
             if row["part"] == -1:
-                text = unpacked(row["data"])
+                whole = unpacked(row["data"])
+                text = whole[1:whole[0] + 1][whole[whole[0] + 1:]]
             else:
                 first, second = unpacked(row["data"]).reshape(2, -1).astype(np.int64)
                 pairs.append((first << 32) | second)
