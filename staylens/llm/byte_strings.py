@@ -18,6 +18,9 @@ document with a smaller id, or before in the same one) is removed.
    common line, sorting them together would not fit one task.  Their strings
    are grouped one by one instead, by a fingerprint of 128 bits of the whole string.
 
+Texts are read twice, once for the sketch and once to send rows, in slices of
+bounded size, however long a text is.
+
 Defined results: a null text is empty; a row without an id is returned unchanged
 and removes nothing; rows that share id and text don't remove each other's bytes.
 """
@@ -28,17 +31,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm import sketch
-from staylens.llm.text import ROWS, byte_grams, compressed, decompressed, groups, window_minima
+from staylens.llm.text import (GROUP_BYTES, ROWS, byte_grams, compressed, decompressed, groups, mixed, powers,
+                                window_minima)
 
 STRING_BYTES = 100
 #: Depth, in bytes, to which the quicksort orders before the tries take over.
 SHALLOW = 24
 #: Neighbourhoods that are sorted together.
 SORTED_TOGETHER = 100_000
+#: Neighbourhoods whose bytes are in memory together before they are sent.
+SENT_TOGETHER = 20_000
 #: Places with one fingerprint above which their strings are grouped one by one.
 CROWDED = 20_000
 
@@ -47,34 +53,51 @@ def _inner(size: int) -> int:
     return max(1, 2 * size // 5)
 
 
-def _places(column, size: int) -> Iterator[tuple]:
-    """(first row, bytes, offsets, lowest, places, fingerprints) of the places that stand for
-    strings; ``lowest`` has the smallest inner fingerprint of the string at each byte."""
+def _places(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[tuple]:
+    """(first byte, lowest, places, fingerprints) for slices of the texts' bytes: the places
+    that stand for strings, and the smallest inner fingerprint of the string at each byte."""
     inner = _inner(size)
     span = size - inner + 1
-    for row, data, offsets in groups(column):
-        if len(data) < size:
+    for start in range(0, len(data), GROUP_BYTES):
+        base = max(0, start - span + 1)
+        own = data[base:start + GROUP_BYTES + size - 1]
+        if len(own) < size:
             continue
-        grams = byte_grams(data, inner)
+        grams = byte_grams(own, inner)
         lowest = window_minima(grams, span)
-        ends = np.repeat(offsets[1:], np.diff(offsets))
-        lowest[np.arange(len(lowest)) + size > ends[:len(lowest)]] = 0  # crosses into the next text
+        ends = offsets[np.searchsorted(offsets, base, "right"):np.searchsorted(offsets, base + len(own))] - base
+        edge = np.zeros(len(lowest) + 1, np.int64)
+        np.add.at(edge, np.clip(ends - size + 1, 0, len(lowest)), 1)
+        np.add.at(edge, np.clip(ends, 0, len(lowest)), -1)
+        lowest[np.cumsum(edge[:-1]) > 0] = 0  # crosses into the next text
         around = np.concatenate([np.zeros(span - 1, np.uint64), lowest, np.zeros(span - 1, np.uint64)])
         highest = ~window_minima(~around, span)
         places = np.flatnonzero((highest == grams) & (highest != 0))
-        yield row, data, offsets, lowest, places, grams[places]
+        places = places[(places >= start - base) & (places < start - base + GROUP_BYTES)]
+        yield base, lowest, places, grams[places]
+
+
+def _bytes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts of a batch, and where each begins."""
+    for _, data, offsets in groups(batch.column("text"), batch.column("text").nbytes + 1):
+        return data, offsets
+    return np.zeros(0, np.uint8), np.zeros(1, np.int64)
 
 
 def _fingerprints(size: int):
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            for *_, found in _places(batch.column("text"), size):
+            for *_, found in _places(*_bytes(batch), size):
                 yield found
     return keys
 
 
-NEAR = "anchor bigint, id {kind}, digest int, place bigint, lead int, tail int, near binary"
+#: Three kinds of rows.  A neighbourhood has its bytes in ``near``, and ``lead`` and ``tail`` of
+#: them belong to its text.  A single string has the other half of its fingerprint in
+#: ``lead`` and a ``tail`` of -1.  A span that is known to repeat has its length in ``tail``.
+SENT = "anchor bigint, id {kind}, digest int, place bigint, lead bigint, tail int, near binary"
 SPANS = "id {kind}, digest int, start bigint, stop bigint"
+STRING = -1
 
 
 def _reach(size: int, lead: np.ndarray, tail: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,116 +105,110 @@ def _reach(size: int, lead: np.ndarray, tail: np.ndarray) -> tuple[np.ndarray, n
     return np.maximum(0, size - tail), np.minimum(size - _inner(size), lead)
 
 
-def _counted(size: int, shared):
-    """How many places of each group of texts have a fingerprint that may be repeated."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for *_, anchors in _places(batch.column("text"), size):
-                found, n = np.unique(anchors[sketch.maybe_repeated(shared.value, anchors)], return_counts=True)
-                yield pa.record_batch({"anchor": found.view(np.int64), "n": n})
-    return rows
-
-
-STRINGS = "id {kind}, digest int, start bigint, high bigint, low bigint"
-
-
-def _strings(size: int, crowded, repeats: bool):
-    """The strings at crowded places, each once for a group of texts, or with ``repeats``
-    the spans of those that an earlier text of the group has."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rank = np.asarray(pa.compute.rank(batch.column("id"), tiebreaker="dense")).astype(np.int64)
-            digests = batch.column("digest").to_numpy()
-            for row, data, offsets, lowest, places, anchors in _places(batch.column("text"), size):
-                own = np.isin(anchors, crowded.value)
-                if not own.any():
-                    continue
-                at = places[own][:, None] - np.arange(size - _inner(size) + 1)
-                inside = (at >= 0) & (at < len(lowest))
-                at = np.unique(at[inside & (lowest[np.clip(at, 0, len(lowest) - 1)] == anchors[own][:, None])])
-                text = np.searchsorted(offsets, at, side="right") - 1
-                start, text = at - offsets[text], text + row
-                high, low = (byte_grams(data, size, kind)[at].view(np.int64) for kind in (0, 1))
-                order = np.lexsort((start, digests[text], rank[text], low, high))
-                string = np.r_[True, (high[order][1:] != high[order][:-1]) | (low[order][1:] != low[order][:-1])]
-                first = order[string][np.cumsum(string) - 1]
-                again = (rank[text][order] != rank[text][first]) | (digests[text][order] != digests[text][first]) \
-                    | (start[order] != start[first])
-                if not repeats:
-                    keep = order[string]
-                    picked = batch.select(["id", "digest"]).take(pa.array(text[keep]))
-                    yield pa.record_batch({"id": picked.column("id"), "digest": picked.column("digest"),
-                                           "start": start[keep], "high": high[keep], "low": low[keep]})
-                    continue
-                keep = np.sort(order[again])
-                if not len(keep):
-                    continue
-                # Strings that touch make one span.
-                edge = np.r_[True, (text[keep][1:] != text[keep][:-1]) | (np.diff(start[keep]) > size), True]
-                begin, end = keep[edge[:-1]], keep[edge[1:]]
-                picked = batch.select(["id", "digest"]).take(pa.array(text[begin]))
-                yield pa.record_batch({"id": picked.column("id"), "digest": picked.column("digest"),
-                                       "start": start[begin], "stop": start[end] + size})
-    return rows
-
-
-def _repeated_at_crowded(texts: DataFrame, size: int, crowded, kind: str) -> DataFrame:
-    """Spans of the strings at crowded places that start earlier in the corpus."""
-    known = texts.mapInArrow(_strings(size, crowded, True), SPANS.format(kind=kind))
-    sent = texts.mapInArrow(_strings(size, crowded, False), STRINGS.format(kind=kind))
-    place = F.rank().over(Window.partitionBy("high", "low").orderBy("id", "digest", "start"))
-    return known.unionByName(sent.withColumn("place", place).where("place > 1")
-                             .select("id", "digest", "start", (F.col("start") + size).alias("stop")))
-
-
-def _neighbourhoods(size: int, shared, crowded, repeats: bool):
-    """The neighbourhoods to compare, or with ``repeats`` the spans of those that an
-    earlier text of the same batch has in full."""
+def _in_corpus_order(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The batch by id and digest, with one of several equal rows."""
+    batch = batch.take(pa.compute.sort_indices(batch, [("id", "ascending"), ("digest", "ascending")]))
+    same = pa.compute.and_(*(pa.compute.equal(batch.column(c)[1:], batch.column(c)[:-1]) for c in ("id", "digest")))
+    return batch.filter(pa.concat_arrays([pa.array([True]), pa.compute.invert(same)]))
+
+
+def _row(batch: pa.RecordBatch, text: np.ndarray, **columns) -> pa.RecordBatch:
+    """Rows to send about the given texts of a batch."""
+    rows = {"id": batch.column("id").take(pa.array(text)), "digest": batch.column("digest").take(pa.array(text))} | columns
+    return pa.record_batch({
+        "anchor": rows["anchor"].view(np.int64), "id": rows["id"], "digest": rows["digest"], "place": rows["place"],
+        "lead": rows["lead"].astype(np.int64), "tail": rows["tail"].astype(np.int32),
+        "near": rows.get("near", pa.nulls(len(text), pa.binary()))})
+
+
+def _known(batch: pa.RecordBatch, offsets: np.ndarray, text: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
+    """Spans that repeat, in order; those that touch become one.  They may go to any task."""
+    edge = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (start[1:] > stop[:-1])]) if len(text) else text
+    last = np.r_[edge[1:], len(text)][:len(edge)] - 1
+    text, start, stop = text[edge], start[edge], stop[last]
+    digests = batch.column("digest").to_numpy()[text].astype(np.uint64)
+    return _row(batch, text, anchor=mixed(digests + start.astype(np.uint64)), place=start - offsets[text],
+                lead=np.zeros(len(text)), tail=stop - start)
+
+
+def _strings(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, size: int, base: int, lowest: np.ndarray,
+             places: np.ndarray, anchors: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The strings at the given places of a slice: each once, and the spans of its repeats."""
+    at = places[:, None] - np.arange(size - _inner(size) + 1)
+    inside = (at >= 0) & (at < len(lowest))
+    at = np.unique(at[inside & (lowest[np.clip(at, 0, len(lowest) - 1)] == anchors[:, None])])
+    own = data[base:base + len(lowest) + size - 1]
+    high, low = (byte_grams(own, size, kind)[at] for kind in (0, 1))
+    order = np.lexsort((low, high))
+    first = np.r_[True, (high[order][1:] != high[order][:-1]) | (low[order][1:] != low[order][:-1])]
+    at = at + base
+    text = np.searchsorted(offsets, at, side="right") - 1
+    keep, again = np.sort(order[first]), np.sort(order[~first])
+    yield _row(batch, text[keep], anchor=high[keep], place=(at - offsets[text])[keep], lead=low[keep].view(np.int64),
+               tail=np.full(len(keep), STRING))
+    yield _known(batch, offsets, text[again], at[again], at[again] + size)
+
+
+def _near(data: np.ndarray, size: int, place: np.ndarray, lead: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """The bytes around each place, with zeros outside its text."""
+    at = np.arange(-(size - _inner(size)), size)
+    inside = (at >= -lead[:, None]) & (at < tail[:, None])
+    return np.where(inside, data[np.clip(place[:, None] + at, 0, len(data) - 1)], 0).astype(np.uint8)
+
+
+def _sent(size: int, shared, crowded):
+    """What each batch of texts tells the others.  Of equal neighbourhoods only the first is sent."""
     left = size - _inner(size)
+    codes = powers(0, left + size + 3)[1:]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for row, data, offsets, _, places, anchors in _places(batch.column("text"), size):
-                keep = sketch.maybe_repeated(shared.value, anchors) & ~np.isin(anchors, crowded.value)
-                places, anchors = places[keep], anchors[keep]
-                text = np.searchsorted(offsets, places, side="right") - 1
-                lead = np.minimum(left, places - offsets[text])
-                tail = np.minimum(size, offsets[text + 1] - places)
-                at = places[:, None] + np.arange(-left, size)
-                inside = (at >= (places - lead)[:, None]) & (at < (places + tail)[:, None])
-                near = np.where(inside, data[np.clip(at, 0, len(data) - 1)], 0).astype(np.uint8)
-                found.append((anchors, row + text, places - offsets[text], lead, tail, near))
-            if not found:
-                continue
-            anchors, row, place, lead, tail, near = map(np.concatenate, zip(*found))
-            if not len(row):
-                continue
-            ids = batch.column("id").take(pa.array(row))
-            rank = np.asarray(pa.compute.rank(ids, tiebreaker="dense")).astype(np.int64)
-            whole = np.ascontiguousarray(np.concatenate(
-                [near, lead[:, None].astype("<u4").view(np.uint8), tail[:, None].astype("<u4").view(np.uint8)], axis=1))
-            digest = batch.column("digest").to_numpy()[row]
-            order = np.lexsort((place, digest, rank))
-            same = np.ones(len(order) - 1, bool)
-            for c in (rank, digest, place):
-                same &= c[order][1:] == c[order][:-1]
-            order = order[np.r_[True, ~same]]  # repeated rows of one document
-            _, first = np.unique(whole[order].view(f"V{whole.shape[1]}").ravel(), return_index=True)
-            keep = np.sort(np.delete(order, first) if repeats else order[first])
-            picked = {"id": ids.take(pa.array(keep)), "digest": batch.column("digest").take(pa.array(row[keep]))}
-            if repeats:
-                least, most = _reach(size, lead[keep], tail[keep])
-                yield pa.record_batch(picked | {"start": place[keep] - most, "stop": place[keep] - least + size})
+            if not batch.num_rows:
                 continue
-            width = near.shape[1]
-            cuts = pa.array(np.arange(len(keep) + 1, dtype=np.int32) * width).buffers()[1]
-            yield pa.record_batch({"anchor": anchors[keep].view(np.int64)} | picked | {
-                "place": place[keep], "lead": lead[keep].astype(np.int32), "tail": tail[keep].astype(np.int32),
-                "near": pa.BinaryArray.from_buffers(pa.binary(), len(keep), [None, cuts, pa.py_buffer(near[keep])])})
+            batch = _in_corpus_order(batch)
+            data, offsets = _bytes(batch)
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
+            for base, lowest, places, anchors in _places(data, offsets, size):
+                keep = sketch.maybe_repeated(shared.value, anchors)
+                places, anchors = places[keep], anchors[keep]
+                often = sketch.maybe_crowded(crowded.value, anchors)
+                if often.any():
+                    yield from _strings(batch, data, offsets, size, base, lowest, places[often], anchors[often])
+                place, anchors = places[~often] + base, anchors[~often]
+                lead, tail = _sides(offsets, place, left, size)
+                near = _near(data, size, place, lead, tail)
+                whole = near @ codes[:near.shape[1]] + lead.astype(np.uint64) * codes[-1] + tail.astype(np.uint64) * codes[-2]
+                found.append((place, anchors, mixed(whole)))
+            place, anchors, whole = map(np.concatenate, zip(*found))
+            order = np.argsort(whole, kind="stable")
+            begins = np.r_[True, whole[order][1:] != whole[order][:-1]][:len(order)]
+            first = np.empty(len(order), np.int64)
+            first[order] = order[begins][np.cumsum(begins) - 1]
+            for i in range(0, len(place), SENT_TOGETHER):
+                own, model = place[i:i + SENT_TOGETHER], place[first[i:i + SENT_TOGETHER]]
+                lead, tail = _sides(offsets, own, left, size)
+                near = _near(data, size, own, lead, tail)
+                repeat = np.flatnonzero(own != model)
+                sides = _sides(offsets, model[repeat], left, size)
+                equal = (near[repeat] == _near(data, size, model[repeat], *sides)).all(1)
+                repeat = repeat[equal & (lead[repeat] == sides[0]) & (tail[repeat] == sides[1])]
+                text = np.searchsorted(offsets, own, side="right") - 1
+                least, most = _reach(size, lead[repeat], tail[repeat])
+                yield _known(batch, offsets, text[repeat], own[repeat] - most, own[repeat] - least + size)
+                keep = np.delete(np.arange(len(own)), repeat)
+                cuts = pa.array(np.arange(len(keep) + 1, dtype=np.int32) * near.shape[1]).buffers()[1]
+                yield _row(batch, text[keep], anchor=anchors[i:i + SENT_TOGETHER][keep], place=(own - offsets[text])[keep],
+                           lead=lead[keep], tail=tail[keep],
+                           near=pa.BinaryArray.from_buffers(pa.binary(), len(keep), [None, cuts, pa.py_buffer(near[keep])]))
     return rows
 
 
+def _sides(offsets: np.ndarray, place: np.ndarray, left: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many bytes before and after each place belong to its neighbourhood."""
+    text = np.searchsorted(offsets, place, side="right") - 1
+    return np.minimum(left, place - offsets[text]), np.minimum(size, offsets[text + 1] - place)
+
+
 def blind_trie_order(texts: list[bytes]) -> list[int]:
     """The sorted order of texts of equal length.
 
@@ -292,6 +309,24 @@ def _earlier(size: int, anchor: np.ndarray, near: np.ndarray, lead: np.ndarray,
     return rows, -most[rows], size - least[rows]
 
 
+def _later(strings: pa.RecordBatch, before: pa.RecordBatch | None, size: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The spans of sorted strings other than the first of each group, and the first of the last
+    group, which the next batch may go on with."""
+    if before is not None:
+        strings = pa.Table.from_batches([before, strings]).combine_chunks().to_batches()[0]
+    high, low = (strings.column(c).to_numpy() for c in ("anchor", "lead"))
+    begins = np.r_[True, (high[1:] != high[:-1]) | (low[1:] != low[:-1])]
+    first = np.flatnonzero(begins)[np.cumsum(begins) - 1]
+    again = np.zeros(len(first), bool)
+    for column in ("id", "digest", "place"):
+        own = strings.column(column)
+        again |= pa.compute.not_equal(own, own.take(pa.array(first))).to_numpy(zero_copy_only=False)
+    found = strings.filter(pa.array(again))
+    start = found.column("place").to_numpy()
+    return pa.record_batch({"id": found.column("id"), "digest": found.column("digest"), "start": start,
+                            "stop": start + size}), strings.slice(int(first[-1]), 1)
+
+
 def _compared(size: int):
     def solved(table: pa.Table) -> pa.RecordBatch:
         ids = table.column("id").combine_chunks()
@@ -313,9 +348,20 @@ def _compared(size: int):
                                 "start": place + start, "stop": place + stop})
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Batches come sorted by anchor; a group is never cut."""
-        held, count = [], 0
+        """Batches come sorted by all columns but the last two; a group of neighbourhoods is never cut."""
+        held, count, string = [], 0, None
         for batch in batches:
+            tail = batch.column("tail").to_numpy()
+            whole = batch.column("near").is_valid()
+            spans = batch.filter(pa.compute.and_(pa.compute.invert(whole), pa.array(tail != STRING)))
+            start = spans.column("place").to_numpy()
+            yield pa.record_batch({"id": spans.column("id"), "digest": spans.column("digest"), "start": start,
+                                   "stop": start + spans.column("tail").to_numpy()})
+            strings = batch.filter(pa.array(tail == STRING))
+            if strings.num_rows:
+                found, string = _later(strings, string, size)
+                yield found
+            batch = batch.filter(whole)
             if not batch.num_rows:
                 continue
             held.append(batch)
@@ -362,17 +408,10 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     own = docs.select(F.col(id_col).alias("id"), F.hash(F.col(text_col)).alias("digest"), F.col(text_col).alias("text"))
     kind = own.schema["id"].dataType.simpleString()
     texts = own.where("id is not null and text is not null")
-    shared = sketch.repeated_cells(texts, _fingerprints(size))
-    # At most one fingerprint for every CROWDED places comes back.
-    counts = texts.mapInArrow(_counted(size, shared), "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n"))
-    most = np.array([r.anchor for r in counts.where(F.col("n") > CROWDED).select("anchor").collect()], np.int64)
-    crowded = docs.sparkSession.sparkContext.broadcast(most.view(np.uint64))
-    known = texts.mapInArrow(_neighbourhoods(size, shared, crowded, True), SPANS.format(kind=kind))
-    near = texts.mapInArrow(_neighbourhoods(size, shared, crowded, False), NEAR.format(kind=kind))
-    found = near.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compared(size), SPANS.format(kind=kind))
-    found = known.unionByName(found)
-    if len(most):
-        found = found.unionByName(_repeated_at_crowded(texts, size, crowded, kind))
+    shared, crowded = sketch.repeated_and_crowded(texts, _fingerprints(size), CROWDED)
+    sent = texts.mapInArrow(_sent(size, shared, crowded), SENT.format(kind=kind))
+    found = sent.repartition("anchor").sortWithinPartitions("anchor", "lead", "id", "digest", "place") \
+        .mapInArrow(_compared(size), SPANS.format(kind=kind))
     spans = found.groupBy("id", "digest").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     packed = own.mapInArrow(compressed, f"id {kind}, digest int, text binary, size bigint")
     return packed.join(spans, ["id", "digest"], "left").select("id", "text", "size", "spans").mapInArrow(

@@ -24,15 +24,16 @@ CELL_BITS = 27
 BLOCK_BITS = 22
 MERGE_TASKS = ROWS << (CELL_BITS - BLOCK_BITS)
 
-CELLS = "slot int, once binary, more binary"
+CELLS = "slot int, once binary, more binary, counts binary"
 
 
 def _cells(keys: np.ndarray, row: int) -> np.ndarray:
     return (keys >> np.uint64(row * CELL_BITS)) & np.uint64((1 << CELL_BITS) - 1)
 
 
-def partial_sketch(keys: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """The touched cells of one partition's sketch: those counted once, and those counted more often."""
+def partial_sketch(keys: Iterator[np.ndarray], exact: bool = False) -> Iterator[pa.RecordBatch]:
+    """The touched cells of one partition's sketch: those counted once, and those counted more
+    often, the latter with their counts if these are wanted."""
     held = [k for k in keys if len(k)]
     if not held:
         return
@@ -42,25 +43,34 @@ def partial_sketch(keys: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         blocks = cells >> np.uint64(BLOCK_BITS)
         inner = (cells & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.uint32)
         edges = np.flatnonzero(np.r_[True, blocks[1:] != blocks[:-1], True])
-        slots, once, more = [], [], []
+        slots, once, more, often = [], [], [], []
         for a, b in zip(edges[:-1], edges[1:]):
             slots.append((row << (CELL_BITS - BLOCK_BITS)) + int(blocks[a]))
             once.append(inner[a:b][counts[a:b] == 1].tobytes())
             more.append(inner[a:b][counts[a:b] > 1].tobytes())
-        yield pa.record_batch({"slot": pa.array(slots, pa.int32()), "once": once, "more": more})
-
-
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    merged: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for slot, once, more in zip(*(c.to_pylist() for c in batch.columns)):
-            counts = merged.setdefault(slot, np.zeros(1 << BLOCK_BITS, np.uint8))
-            cells = np.frombuffer(once, np.uint32)
-            counts[cells] = np.minimum(counts[cells] + 1, 2)
-            counts[np.frombuffer(more, np.uint32)] = 2
-    for slot, counts in merged.items():
-        yield pa.record_batch({"slot": pa.array([slot], pa.int32()),
-                               "bits": [zlib.compress(np.packbits(counts > 1, bitorder="little").tobytes(), 1)]})
+            often.append(counts[a:b][counts[a:b] > 1].astype(np.uint32).tobytes() if exact else b"")
+        yield pa.record_batch({"slot": pa.array(slots, pa.int32()), "once": once, "more": more, "counts": often})
+
+
+def _merge(most: int | None):
+    """Adds the cells of all partitions, and also lists those that count more than ``most``."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for slot, once, more, often in zip(*(c.to_pylist() for c in batch.columns)):
+                counts = merged.setdefault(slot, np.zeros(1 << BLOCK_BITS, np.uint8 if most is None else np.uint32))
+                once, more = np.frombuffer(once, np.uint32), np.frombuffer(more, np.uint32)
+                if most is None:
+                    counts[once] = np.minimum(counts[once] + 1, 2)
+                    counts[more] = 2
+                else:
+                    counts[once] += 1
+                    counts[more] += np.minimum(np.frombuffer(often, np.uint32), np.uint32(0xFFFFFFFF) - counts[more])
+        for slot, counts in merged.items():
+            full = np.flatnonzero(counts > most) if most is not None else np.zeros(0, np.int64)
+            yield pa.record_batch({"slot": pa.array([slot], pa.int32()), "full": [full.astype(np.int64).tobytes()],
+                                   "bits": [zlib.compress(np.packbits(counts > 1, bitorder="little").tobytes(), 1)]})
+    return rows
 
 
 def _unpacked(blocks: dict[int, bytes]) -> np.ndarray:
@@ -82,15 +92,35 @@ class _Packed:
         return _unpacked, (self.blocks,)
 
 
+def _gathered(df: DataFrame, keys: Callable, most: int | None) -> tuple[Broadcast, np.ndarray]:
+    parts = df.mapInArrow(lambda batches: partial_sketch(keys(batches), most is not None), CELLS)
+    merged = parts.repartition(MERGE_TASKS, "slot").mapInArrow(_merge(most), "slot int, full binary, bits binary").collect()
+    full = [np.frombuffer(r.full, np.int64) + (r.slot << BLOCK_BITS) for r in merged]
+    bits = df.sparkSession.sparkContext.broadcast(_Packed({r.slot: bytes(r.bits) for r in merged}))
+    return bits, np.sort(np.concatenate(full)) if full else np.zeros(0, np.int64)
+
+
 def repeated_cells(df: DataFrame, keys: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]) -> Broadcast:
     """Broadcast the bits of all cells whose merged count is at least 2.
 
     ``keys`` turns a partition's Arrow batches into arrays of 64-bit keys.
     """
-    parts = df.mapInArrow(lambda batches: partial_sketch(keys(batches)), CELLS)
-    merged = parts.repartition(MERGE_TASKS, "slot").mapInArrow(_merge, "slot int, bits binary")
-    blocks = {slot: bytes(block) for slot, block in merged.collect()}
-    return df.sparkSession.sparkContext.broadcast(_Packed(blocks))
+    return _gathered(df, keys, None)[0]
+
+
+def repeated_and_crowded(df: DataFrame, keys: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
+                         most: int) -> tuple[Broadcast, Broadcast]:
+    """Also broadcast the cells that count more than ``most`` keys: one for every ``most`` keys at the utmost."""
+    bits, full = _gathered(df, keys, most)
+    return bits, df.sparkSession.sparkContext.broadcast(full)
+
+
+def maybe_crowded(full: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key may have been counted more than ``most`` times; never wrong about one that was."""
+    found = np.full(len(keys), len(full) > 0)
+    for row in range(ROWS if len(full) else 0):
+        found &= np.isin(_cells(keys, row).astype(np.int64) + (row << CELL_BITS), full)
+    return found
 
 
 def maybe_repeated(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:

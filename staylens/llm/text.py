@@ -29,8 +29,8 @@ _BASES = [0x9E3779B97F4A7C13, 0xD1342543DE82EF93]
 _INVERSES = [pow(b, -1, 2**64) for b in _BASES]
 
 
-def groups(column: pa.ChunkedArray | pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, offsets) for runs of texts; a null is an empty text."""
+def groups(column: pa.ChunkedArray | pa.Array, most: int = GROUP_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bytes, offsets) for runs of texts of about ``most`` bytes; a null is an empty text."""
     arrays = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
     row = 0
     for array in arrays:
@@ -45,7 +45,7 @@ def groups(column: pa.ChunkedArray | pa.Array) -> Iterator[tuple[int, np.ndarray
         data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
         start = 0
         while start < n:
-            stop = int(np.searchsorted(offsets, offsets[start] + GROUP_BYTES, side="right")) - 1
+            stop = int(np.searchsorted(offsets, offsets[start] + most, side="right")) - 1
             stop = min(n, max(start + 1, stop))
             own = offsets[start:stop + 1]
             yield row + start, data[own[0]:own[-1]], own - own[0]

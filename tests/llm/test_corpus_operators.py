@@ -83,7 +83,8 @@ def test_byte_strings(docs, rows, none, monkeypatch, most):
     def limited(size):
         def checked(batches):
             for batch in batches:
-                assert max(Counter(batch.column("anchor").to_pylist()).values(), default=0) <= most
+                near = batch.filter(batch.column("near").is_valid())
+                assert max(Counter(near.column("anchor").to_pylist()).values(), default=0) <= most
                 yield batch
         return lambda batches: compared(size)(checked(batches))
     monkeypatch.setattr(byte_strings, "_compared", limited)
@@ -101,6 +102,13 @@ def test_byte_strings(docs, rows, none, monkeypatch, most):
     assert byte_strings.remove_repeated_strings(none).count() == 0
 
 
+def test_byte_strings_of_texts_longer_than_a_slice(docs, rows, none, monkeypatch):
+    monkeypatch.setattr(byte_strings, "GROUP_BYTES", 150)
+    monkeypatch.setattr(byte_strings, "SENT_TOGETHER", 7)
+    test_byte_strings(docs, rows, none, monkeypatch, 20_000)
+    test_byte_strings(docs, rows, none, monkeypatch, 3)
+
+
 @pytest.mark.parametrize("parts", [1, 2])
 def test_repeated_rows_keep_their_bytes(spark, parts):
     text = " ".join(f"word{i}" for i in range(60))
