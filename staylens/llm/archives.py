@@ -20,10 +20,11 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
-from bisect import bisect_right
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
@@ -31,6 +32,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SHARD_BYTES = 64 << 20
+#: Tasks that read archives, at most; with fewer files each has a task of its own.
+READING_TASKS = 10_000
 MEMBERS = "id bigint, digest string, kind int, size bigint, member binary"
 
 
@@ -110,6 +113,16 @@ def _shard_starts(sizes: DataFrame, shard_bytes: int, path: str) -> list[int]:
     return sorted({r.start for r in shards.collect() if r.start is not None})[1:]
 
 
+def _shard_of(starts: list[int]):
+    """The file that an id belongs to, found for a whole batch of ids at a time."""
+    edges = np.array(starts, np.int64)
+
+    @F.pandas_udf("int")
+    def shard(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(edges, ids.to_numpy(), side="right"))
+    return shard
+
+
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder)
 
@@ -165,16 +178,15 @@ def write_archives(pages: DataFrame, folder: str, date: str, id_col: str = "page
     firsts = narrow.where(f"payload_bytes >= {min_revisit_bytes}").groupBy("digest") \
         .agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     narrow.withColumn("k", F.struct("digest")).join(firsts.select(F.struct("digest").alias("k"), "first"), "k") \
-        .where("id > first").drop("k").mapInArrow(_revisits(date), MEMBERS).distinct() \
+        .where("id > first").drop("k").mapInArrow(_revisits(date), MEMBERS) \
         .write.parquet(f"{folder}/_work/revisits")
     revisits = spark.read.parquet(f"{folder}/_work/revisits")
     sizes = narrow.select("id", "digest", "size").join(
-        revisits.select("id", "digest", F.col("size").alias("own")), ["id", "digest"], "left") \
+        revisits.groupBy("id", "digest").agg(F.max("size").alias("own")), ["id", "digest"], "left") \
         .select("id", F.coalesce("own", "size").alias("size"))
     starts = _shard_starts(sizes, shard_bytes, f"{folder}/_work/sizes")
-    shard_of = F.udf(lambda id_: 0 if id_ is None else bisect_right(starts, id_), "int") if starts else (lambda _: F.lit(0))
     members = stored.select("id", "digest", F.lit(1).alias("kind"), "size", "member").unionByName(revisits) \
-        .withColumn("shard", shard_of("id"))
+        .withColumn("shard", _shard_of(starts)(F.coalesce("id", F.lit(-1 << 63))))
     _open(folder)[0].create_dir(_open(folder)[1], recursive=True)
     members.repartition("shard").sortWithinPartitions("shard", "id", "digest", "kind") \
         .mapInArrow(_written(folder), "file string, records bigint, bytes bigint").write.parquet(f"{folder}/manifest")
@@ -217,5 +229,6 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """(``id``, ``record_type``, ``payload_bytes``, ``payload_digest``, ``refers_to``, ``payload``)
     of every record; a revisit has no payload of its own."""
     manifest = spark.read.parquet(f"{folder}/manifest").select("file")
-    return manifest.repartition("file").mapInArrow(
+    tasks = max(1, min(manifest.count(), READING_TASKS))  # a set number, so that Spark doesn't merge these tiny partitions
+    return manifest.repartitionByRange(tasks, "file").mapInArrow(
         _parsed(folder), "id bigint, record_type string, payload_bytes bigint, payload_digest string, refers_to bigint, payload binary")

@@ -17,6 +17,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from staylens.llm import (archives, byte_strings, decontamination, near_duplicates, packing, page_text,
                           quality_rules, site_quality, statistics, substrings, tokens)
 
@@ -246,6 +248,15 @@ def test_small_sites_are_shrunk(spark):
     assert abs(levels["big"] - 0.9) < 0.01 and 0.1 < levels["small"] < 0.7
 
 
+def test_archives_keep_repeated_rows_and_are_read_in_parallel(spark, tmp_path):
+    rows = [(i, f"http://a.example/{i}", f"page {i % 9}") for i in (*range(30), 20, 20, 5)] + [(None, None, "page 1")]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    files = archives.write_archives(df, f"file://{tmp_path}/a", "2016-01-01T00:00:00Z", shard_bytes=1500).count()
+    read = archives.read_archives(spark, f"file://{tmp_path}/a")
+    assert Counter(r.id for r in read.collect()) == Counter(r[0] for r in rows)
+    assert read.select(F.spark_partition_id()).distinct().count() == files > 3
+
+
 def test_archives(spark, tmp_path):
     pages = [(i, f"http://a.example/{i}" if i % 3 else None, "<p>é</p>" * (i % 7) if i % 5 else None) for i in range(40)]
     df = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(4)
