@@ -216,10 +216,11 @@ def _texts_of(known: Broadcast):
 
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = SHINGLE_WORDS, k: int = SKETCH_SIZE) -> DataFrame:
-    """(``id``, ``n_shingles``, ``component_id``) for each id of ``docs``.
+    """(``id``, ``digest``, ``n_shingles``, ``component_id``) for each id of ``docs``.
 
     ``component_id`` is the smallest id that can be reached over links between
-    documents whose sets share at least ``percent`` per cent of their union.
+    documents whose sets share at least ``percent`` per cent of their union.  Where texts
+    share an id, that with the most shingles is judged; ``digest`` is its hash.
     """
     spark = docs.sparkSession
     own = docs.select(F.col(id_col).alias("id"), F.hash(F.col(text_col)).alias("digest"),
@@ -287,5 +288,5 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
 
     out = members.join(heads.withColumnRenamed("id", "head"), ["c1", "c2"], "left") \
         .join(merged.withColumnRenamed("node", "head"), "head", "left")
-    return out.select("id", F.col("n").alias("n_shingles"),
+    return out.select("id", "digest", F.col("n").alias("n_shingles"),
                       F.coalesce("component", "head", "id").alias("component_id"))
