@@ -3,6 +3,10 @@
 Stages run in order.  Each takes the documents that the one before kept and
 returns those that stay, with the same columns; the last returns the pieces of the
 packed sequences.
+
+Defined results: a document without an id is never rejected; a null text packs as
+an empty text; repeated rows are kept or rejected together; further columns
+pass through, and ``n_chars`` follows the text where the table has it.
 """
 
 from __future__ import annotations
@@ -18,8 +22,8 @@ from staylens.session import run_folder
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose id and text are not among the rejected ones."""
-    found = rejected.select(F.col("id").alias("_id"), F.col("digest").alias("_digest")).distinct()
-    return docs.join(found, (F.col("doc_id") == F.col("_id")) & (F.hash("text") == F.col("_digest")), "left_anti")
+    found = rejected.select("id", "digest").distinct()
+    return docs.join(found, (docs["doc_id"] == found["id"]) & (F.hash(docs["text"]) == found["digest"]), "left_anti")
 
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,15 +34,15 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def near_duplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of each group of near copies (similarity of 0.8 or more)."""
-    copies = near_duplicates.near_duplicates(docs, percent=80).where("id > component_id")
-    return docs.join(copies.select(F.col("id").alias("_id")), F.col("doc_id") == F.col("_id"), "left_anti")
+    return _without(docs, near_duplicates.near_duplicates(docs, percent=80).where("id > component_id"))
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without passages of 50 words that an earlier one has."""
     cut = substrings.remove_repeated_passages(docs)
     columns = {c: F.col(f"rest.`{c}`") for c in docs.columns if c != "text"} | {"text": F.col("text")}
-    columns["n_chars"] = F.when(F.col("n_removed") > 0, F.length("text").cast("bigint")).otherwise(columns["n_chars"])
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, F.length("text").cast("bigint")).otherwise(columns["n_chars"])
     return cut.select(*[columns[c].alias(c) for c in docs.columns])
 
 
