@@ -23,3 +23,20 @@ def test_labels_survive_restarts_and_late_stays(spark, small_dir, tmp_path):
     assert {tuple(r) for r in state.labels().collect()} == {tuple(r) for r in jobs.readmission_label(spark, small_dir).collect()}
     counts = {tuple(r) for r in state.hospital_counts().collect()}
     assert counts == {tuple(r) for r in jobs.hospital_readmission_rate(spark, small_dir).collect()}
+
+
+def test_label_stream_keeps_no_more_state_files_than_cores_need(spark, small_dir, tmp_path):
+    stays = spark.read.parquet(os.path.join(small_dir, "stays.parquet")).select(*STREAM_COLUMNS)
+    stays.limit(100).write.parquet(str(tmp_path / "landing"))
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "64")
+    try:
+        query = start_label_stream(stays_stream(spark, str(tmp_path / "landing"), stays.schema),
+                                   LabelState(spark, str(tmp_path / "state")), str(tmp_path / "checkpoint"))
+        assert spark.conf.get(setting) == "64"
+        query.awaitTermination()
+    finally:
+        spark.conf.set(setting, before)
+    sizes = {o.numShufflePartitions for p in query.recentProgress for o in p.stateOperators}
+    assert sizes == {2 * spark.sparkContext.defaultParallelism}
