@@ -70,3 +70,10 @@ def test_prepared_features(spark, batch):
     assert ready.where("los < 0").count() == 0 and ready.where("los is null").count() > 0
     once = rows.select(F.sum(recode_sentinel(F.col("pif_visits")))).first()[0]
     assert ready.agg(F.sum("pif_visits")).first()[0] == once
+
+
+def test_direct_export_does_not_store_the_feature_table(spark, small_dir, tmp_path):
+    batch = Batch(spark, small_dir, store=True, work_dir=str(tmp_path))
+    path = batch.export(direct=True)
+    assert str(tmp_path / "feature_set") not in batch.written
+    assert batch.written[path] == spark.read.parquet(path).count() > 0
