@@ -8,7 +8,7 @@ import pytest
 
 from conftest import duck
 from helpers import assert_same_rows
-from staylens.plans import jobs
+from staylens.plans import jobs, quality
 from staylens.plans import sql as oracle
 
 NAMES = ["cohort_filter", "index_eligibility", "key_digit_sample", "sentinel_recode",
@@ -43,3 +43,12 @@ def test_stage_counts_agree_with_the_jobs(spark, small_dir):
     assert counts["cohort"] == jobs.cohort_filter(spark, small_dir).count()
     assert counts["stays"] == jobs.readmission_label(spark, small_dir).count()
     assert counts["sample"] <= counts["cohort"] <= counts["stays"]
+
+
+def test_repeated_rows_are_compared_without_moving_their_columns(spark, capsys):
+    rows = [(1, None, "a", 5), (1, None, "a", 5), (2, None, "a", 5), (2, 5, "a", None), (3, 1, "b", 1)]
+    found = quality.repeated_stay_rows(spark.createDataFrame(rows, "key_nrd long, los int, drg string, pay1 int"))
+    assert {tuple(r) for r in found.collect()} == {(1, 2, 1), (2, 2, 0)}
+    found.explain()
+    moved = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("los#" in line or "drg#" in line for line in moved)
