@@ -160,6 +160,19 @@ def test_packing(docs, rows, none, targets):
     assert packing.pack_documents(none, path, 2).count() == 0
 
 
+def test_plain_words_go_straight_to_the_merges():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, ids = Tokenizer.from_file(path), packing.WordIds(path)
+    asked = []
+    ids._encoded = lambda word: asked.append(word) or tokenizer.encode(word, add_special_tokens=False).ids
+    plain = ["hospital", "Hospital,", "ÉTÉ", "größe...", "end&&&", "dogs'", "x" * 300]
+    odd = ["", "don't", "we'LL", "a1b22", "İstanbul", "e\u0301t", "ª", "µm", "日本", "a-b", "<|endoftext|>", "a<|endoftext|>", "x\ty", "ŉ"]
+    for word in plain + odd:
+        assert np.frombuffer(ids[word], ids.type).tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+    assert not {w for w in asked if w[:1].isalpha()} & set(plain)
+
+
 def _check_near_duplicates(docs, rows):
     sets = {}
     for i, t, *_ in rows:
