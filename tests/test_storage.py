@@ -85,6 +85,18 @@ def test_severity_quarantine_accounts_for_every_line(spark, medium_dir):
 LINES = ["1,2,3,4,2016000000001", "5,,7,8,2016000000002\r", "9,1,1,1,2016000000003.0"]
 
 
+def test_severity_records_look_at_a_line_once(spark, capsys):
+    # Made-up lines: good ones first, then malformed ones.
+    good = ["1,2,3,4,5", "1,2,3,4,5\r", ",,,,", "-1,,3,4,-5", "1,2,3,4,9223372036854775807", "1,2,3,4,0000000000000000000005"]
+    bad = ["1,2,3,4", "1,2,3,4,5,6", "", "--1,2,3,4,5", "1,2,3,4,9223372036854775808", " 1,2,3,4,5", "1,2,3,4,5\n", "1,NA,3,4,5"]
+    lines = spark.createDataFrame([(x,) for x in good + bad], "line string")
+    records = severity.severity_records(lines)
+    assert sorted(r.key_nrd or 0 for r in records.collect()) == [-5, 0, 5, 5, 5, 9223372036854775807]
+    assert {r.line for r in severity.severity_quarantine(lines).collect()} == set(bad)
+    records.explain()
+    assert severity.INTEGERS_LINE in capsys.readouterr().out
+
+
 def test_strict_load_fails_and_writes_nothing(spark, tmp_path):
     lines = spark.createDataFrame([(x,) for x in LINES], "line string")
     path = str(tmp_path / "severity")
