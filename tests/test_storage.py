@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.codes import pad_stay_codes
 from staylens.plans import jobs
+from staylens.plans.batch import Batch
 from staylens.plans.storage import read_current, store_table, update_in_place, write_version
 from staylens.schemas import DRG_NAME_SCHEMA, SEVERITY_SCHEMA
 from staylens.sources import delimited, severity
@@ -130,3 +131,14 @@ def test_full_pipeline_writes_every_stage(spark, small_dir, tmp_path):
     sample = spark.read.parquet(outputs["sample_data"].path)
     assert len(full.columns) == 238 and sample.subtract(full).count() == 0
     assert all(str(r.key_nrd)[7:9] == "13" for r in sample.select("key_nrd").collect())
+
+
+def test_sample_export_reads_only_patients_of_the_sample(spark, small_dir, tmp_path):
+    stays = spark.createDataFrame([(20160001300, "a"), (20160009900, "a"), (20160009901, "b"), (20160001301, None)],
+                                  "key_nrd long, nrd_visitlink string")
+    stays.write.parquet(str(tmp_path / "stays.parquet"))
+    batch = Batch(spark, str(tmp_path), sample=True)
+    assert {r.key_nrd for r in batch.stays.collect()} == {20160001300, 20160009900, 20160001301}
+    sample = {tuple(r) for r in jobs.sample_feature_export(spark, small_dir).collect()}
+    full = jobs.feature_export(spark, small_dir).where("substring(string(key_nrd), 8, 2) = '13'")
+    assert sample == {tuple(r) for r in full.collect()} and sample
