@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from staylens.functions.sentinels import recode_sentinel
+from staylens.model import metrics
 from staylens.operators import export, features
+from staylens.plans import jobs
 from staylens.plans.batch import Batch
 
 
@@ -77,3 +81,12 @@ def test_direct_export_does_not_store_the_feature_table(spark, small_dir, tmp_pa
     path = batch.export(direct=True)
     assert str(tmp_path / "feature_set") not in batch.written
     assert batch.written[path] == spark.read.parquet(path).count() > 0
+
+
+def test_visit_count_auc_reads_stored_scores(spark, small_dir, monkeypatch):
+    seen = []
+    exact = metrics.exact_auc
+    monkeypatch.setattr(metrics, "exact_auc", lambda df, *names: seen.append(df) or exact(df, *names))
+    assert jobs.visit_count_auc(spark, small_dir).count() == 1
+    assert seen[0].columns == ["target", "pif_visits"]
+    assert all("visit-counts" in path for path in seen[0].inputFiles())
